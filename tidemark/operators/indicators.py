@@ -176,8 +176,8 @@ def series_indicators(series: DataFrame, date: str, total: str, keys: Seq[str] =
            .withColumn("change", R.series_diff(total, w))
            .withColumn("gain", E.gain_part("change"))
            .withColumn("loss", E.loss_part("change")))
-    out = R.with_ewm_mean(out, "gain", keys, date, windows.rsi_com, windows.rsi_min_periods, "avg_gain")
-    out = R.with_ewm_mean(out, "loss", keys, date, windows.rsi_com, windows.rsi_min_periods, "avg_loss")
+    out = R.with_ewm_means(out, {"avg_gain": "gain", "avg_loss": "loss"}, keys, date,
+                           windows.rsi_com, windows.rsi_min_periods)
     return out.withColumn("rsi", R.rsi_from("avg_gain", "avg_loss"))
 
 
@@ -192,9 +192,7 @@ def with_composite_score(df: DataFrame, date: str, keys: Seq[str] = (),
     Adds ``rank_<component>`` for each component and ``out``, the mean of the
     ranks present rounded to an integer (halves to even), NULL if none is.
     """
-    w = R.series_window(list(keys), date)
-    for c in components:
-        df = R.with_rolling_pct_rank(df, c, w, n, f"_pct_{c}", f"rank_{c}").drop(f"_pct_{c}")
+    df = R.with_rolling_pct_ranks(df, components, keys, date, n)
     mean = E.row_mean(*[f"rank_{c}" for c in components])
     return df.withColumn(out, E.round_half_even(mean))
 

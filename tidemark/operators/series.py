@@ -99,15 +99,22 @@ def _block_size(ratio: float) -> int:
 
 def with_ewm_mean(df: DataFrame, x: str, keys: Seq[str], order: Seq[str] | str,
                   com: float, min_periods: int, out: str) -> DataFrame:
-    """Adjusted exponentially weighted mean over all earlier rows, no truncation.
+    """Adjusted exponentially weighted mean of ``x``; see ``with_ewm_means``."""
+    return with_ewm_means(df, {out: x}, keys, order, com, min_periods)
 
-    ``y(t) = sum_k r**k x(t-k) / sum_k r**k`` with ``r = com / (1 + com)`` and
-    NULL for ``t < min_periods``. ``x`` must not be NULL.
+
+def with_ewm_means(df: DataFrame, columns: dict[str, str], keys: Seq[str],
+                   order: Seq[str] | str, com: float, min_periods: int) -> DataFrame:
+    """Adjusted exponentially weighted means over all earlier rows, no truncation.
+
+    For each ``out: x`` in ``columns``: ``y(t) = sum_k r**k x(t-k) / sum_k r**k``
+    with ``r = com / (1 + com)``, NULL for ``t < min_periods``. ``x`` must not
+    be NULL.
 
     The recurrence ``N(t) = r N(t-1) + x(t)`` is evaluated in blocks of rows:
     a running sum of ``x * r**-k`` inside each block, plus the block's carry,
-    which is the weighted sum of all earlier blocks (a short table with one
-    row per block). Everything runs as windows and a join.
+    the weighted sum of all earlier blocks, from a short table with one row per
+    block. All columns share one numbering, one block window and one join.
     """
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
@@ -119,23 +126,65 @@ def with_ewm_mean(df: DataFrame, x: str, keys: Seq[str], order: Seq[str] | str,
                   .withColumn(blk, F.floor((F.col(t) - 1) / size))
                   .withColumn(k, (F.col(t) - 1) % size))
     inside = Window.partitionBy(*keys, blk).orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
-    local = F.pow(F.lit(r), F.col(k)) * F.sum(F.col(x) * F.pow(F.lit(r), -F.col(k))).over(inside)
-    numbered = numbered.withColumn("_ewm_local", local)
+    scale_down, scale_up = F.pow(F.lit(r), F.col(k)), F.pow(F.lit(r), -F.col(k))
+    numbered = numbered.select(
+        "*", *[(scale_down * F.sum(F.col(x) * scale_up).over(inside)).alias(f"_ewm_local_{o}")
+               for o, x in columns.items()])
 
-    ends = numbered.groupBy(*keys, blk).agg(F.max_by("_ewm_local", t).alias("_ewm_end"))
+    ends = numbered.groupBy(*keys, blk).agg(
+        *[F.max_by(f"_ewm_local_{o}", t).alias(f"_ewm_end_{o}") for o in columns])
     before = series_window(keys, blk).rowsBetween(Window.unboundedPreceding, -1)
     b = F.col(blk)
-    carry = F.aggregate(
-        F.collect_list(F.struct(F.col(blk).alias("b"), F.col("_ewm_end").alias("v"))).over(before),
-        F.lit(0.0),
-        lambda acc, s: acc + s["v"] * F.pow(F.lit(r), F.lit(float(size)) * (b - 1 - s["b"])))
-    carries = ends.select(*keys, blk, carry.alias("_ewm_carry"))
+    history = F.collect_list(F.struct(F.col(blk).alias("b"),
+                                      *[F.col(f"_ewm_end_{o}").alias(o) for o in columns])).over(before)
+    carries = ends.select(*keys, blk, history.alias("_ewm_hist"))
+
+    def carry(o):
+        return F.aggregate(F.col("_ewm_hist"), F.lit(0.0),
+                           lambda acc, s: acc + s[o] * F.pow(F.lit(r), F.lit(float(size)) * (b - 1 - s["b"])))
 
-    total = F.col("_ewm_local") + F.pow(F.lit(r), F.col(k) + 1) * F.col("_ewm_carry")
+    carries = carries.select(*keys, blk, *[carry(o).alias(f"_ewm_carry_{o}") for o in columns])
     weight = (F.lit(1.0) - F.pow(F.lit(r), F.col(t))) / F.lit(1.0 - r)
-    return (numbered.join(carries, [*keys, blk], "left")
-                    .withColumn(out, F.when(F.col(t) >= min_periods, total / weight))
-                    .drop(t, blk, k, "_ewm_local", "_ewm_carry"))
+    grow = F.pow(F.lit(r), F.col(k) + 1)
+    res = numbered.join(carries, [*keys, blk], "left")
+    res = res.select("*", *[
+        F.when(F.col(t) >= min_periods,
+               (F.col(f"_ewm_local_{o}") + grow * F.col(f"_ewm_carry_{o}")) / weight).alias(o)
+        for o in columns])
+    return res.drop(t, blk, k, *[f"_ewm_{p}_{o}" for o in columns for p in ("local", "carry")])
+
+
+def with_rolling_pct_ranks(df: DataFrame, columns: Seq[str], keys: Seq[str], order: str,
+                           n: int, prefix: str = "rank_") -> DataFrame:
+    """``with_rolling_pct_rank`` for several columns at once, in whole percent.
+
+    Written as a range self-join: rows are numbered, cut into buckets of ``n``
+    positions, and each row meets the rows of its own and the previous bucket,
+    keeping the ``n`` rows ending at it. Every row meets at most ``2n`` rows, and
+    all counting runs as one compiled aggregate.
+    """
+    keys = list(keys)
+    t = "_rank_t"
+    numbered = df.withColumn(t, F.row_number().over(series_window(keys, order)))
+    me = numbered.select(*keys, t, F.floor((F.col(t) - 1) / n).alias("_bucket"),
+                         *[F.col(c).alias(f"_me_{c}") for c in columns])
+    other = numbered.select(*keys, F.col(t).alias("_o_t"),
+                            F.explode(F.array(F.floor((F.col(t) - 1) / n),
+                                              F.floor((F.col(t) - 1) / n) + 1)).alias("_bucket"),
+                            *[F.col(c).alias(f"_o_{c}") for c in columns])
+    pairs = me.join(other, [*keys, "_bucket"]).where(
+        (F.col("_o_t") <= F.col(t)) & (F.col("_o_t") > F.col(t) - n))
+    aggs = []
+    for c in columns:
+        mine, theirs = F.col(f"_me_{c}"), F.col(f"_o_{c}")
+        aggs += [F.count(theirs).alias(f"_n_{c}"),
+                 F.sum(F.when(theirs < mine, 2).when(theirs == mine, 1).otherwise(0)).alias(f"_s_{c}")]
+    counted = pairs.groupBy(*keys, t).agg(*aggs)
+    ranks = counted.select(*keys, t, *[
+        F.when(F.col(f"_n_{c}") == n,
+               F.rint((F.col(f"_s_{c}") + 1).cast("double") / F.lit(2.0 * n) * F.lit(100.0)))
+         .alias(f"{prefix}{c}") for c in columns])
+    return numbered.join(ranks, [*keys, t], "left").drop(t)
 
 
 def rsi_from(avg_gain: str | Column, avg_loss: str | Column) -> Column:
