@@ -118,15 +118,15 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
 
 def daily_panel_counts(rows: DataFrame, panel: Panel) -> DataFrame:
     """One row per (series, date) with the counts behind uptrend, activity and breadth."""
-    ch = F.col("change")
-    return rows.groupBy(*panel.series_keys, panel.date).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count("prior_mean").alias("rows_with_baseline"),
-        F.sum(F.col("above").cast("long")).alias("uptrend"),
-        F.count(ch).alias("changes"),
-        F.count_if(ch > 0).alias("increased"),
-        F.count_if(ch < 0).alias("decreased"),
-        F.count_if(ch == 0).alias("stable"))
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    if "prior_mean" in rows.columns:
+        aggs += [F.count("prior_mean").alias("rows_with_baseline"),
+                 F.sum(F.col("above").cast("long")).alias("uptrend")]
+    if "change" in rows.columns:
+        ch = F.col("change")
+        aggs += [F.count(ch).alias("changes"), F.count_if(ch > 0).alias("increased"),
+                 F.count_if(ch < 0).alias("decreased"), F.count_if(ch == 0).alias("stable")]
+    return rows.groupBy(*panel.series_keys, panel.date).agg(*aggs)
 
 
 def daily_panel_indicators(used: DataFrame, panel: Panel,

@@ -21,7 +21,7 @@ from collections.abc import Sequence as Seq
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import expressions as E
@@ -186,24 +186,51 @@ def score_change_attribution(spark: SparkSession, root: str, since=DEFAULT_SINCE
 
 
 def loaded_by(df: DataFrame, loaded_at: str, cutoff) -> DataFrame:
-    """Rows loaded at or before ``cutoff``."""
-    return df.where(F.col(loaded_at) <= F.lit(cutoff).cast("timestamp"))
+    """Rows loaded at or before ``cutoff`` (an instant or a timestamp Column)."""
+    bound = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp")
+    return df.where(F.col(loaded_at) <= bound)
 
 
-def health_score_point_in_time(spark: SparkSession, root: str, cutoff, since=DEFAULT_SINCE,
+def days_before_last_load(df: DataFrame, loaded_at: str, days: int) -> Column:
+    """``days`` before the latest load instant of ``df``, as a scalar subquery."""
+    return df.select(F.max(loaded_at) - F.make_interval(days=F.lit(days))).scalar()
+
+
+DEFAULT_LOOKBACK_DAYS = 30
+
+
+def health_score_point_in_time(spark: SparkSession, root: str, cutoff=None, since=DEFAULT_SINCE,
                                load_time: datetime | None = None,
-                               preset: HealthPreset = SUPERMARKET) -> DataFrame:
-    """The score as it would have been computed at ``cutoff``, from rows loaded by then."""
-    detail = loaded_by(read_table(spark, root, preset.detail), "ingested_at", cutoff)
-    summary = loaded_by(read_table(spark, root, preset.summary), preset.loaded_at, cutoff)
+                               preset: HealthPreset = SUPERMARKET,
+                               lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The score as it would have been computed at ``cutoff``, from rows loaded by then.
+
+    Without a ``cutoff``, the instant ``lookback_days`` before the latest
+    daily-total load is used.
+    """
+    detail = read_table(spark, root, preset.detail)
+    summary = read_table(spark, root, preset.summary)
+    if cutoff is None:
+        cutoff = days_before_last_load(summary, preset.loaded_at, lookback_days)
+    detail = loaded_by(detail, "ingested_at", cutoff)
+    summary = loaded_by(summary, preset.loaded_at, cutoff)
     return health_score_from(detail, summary, preset, since, load_time)
 
 
-def score_revisions(spark: SparkSession, root: str, cutoff_a, cutoff_b, since=DEFAULT_SINCE,
-                    preset: HealthPreset = SUPERMARKET, tolerance: float = 1e-9) -> DataFrame:
-    """Dates whose score or RSI differs between two load cutoffs."""
+def score_revisions(spark: SparkSession, root: str, cutoff_a=None, cutoff_b=None,
+                    since=DEFAULT_SINCE, preset: HealthPreset = SUPERMARKET,
+                    tolerance: float = 1e-9,
+                    lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Dates whose score or RSI differs between two load cutoffs.
+
+    Without cutoffs, the score as of ``lookback_days`` before the latest load
+    is compared with the score over everything loaded.
+    """
     key = preset.summary_date
-    a = health_score_point_in_time(spark, root, cutoff_a, since, preset=preset).select(
+    if cutoff_b is None:
+        cutoff_b = datetime(9999, 12, 31)
+    a = health_score_point_in_time(spark, root, cutoff_a, since, preset=preset,
+                                   lookback_days=lookback_days).select(
         key, F.col(preset.score).alias("score_a"), F.col("rsi").alias("rsi_a"))
     b = health_score_point_in_time(spark, root, cutoff_b, since, preset=preset).select(
         key, F.col(preset.score).alias("score_b"), F.col("rsi").alias("rsi_b"))

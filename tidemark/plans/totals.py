@@ -17,7 +17,10 @@ from tidemark.operators import series as R
 from tidemark.plans.health import DEFAULT_SINCE, SUPERMARKET, current_totals
 from tidemark.sources.tables import read_table
 
-_W = R.series_window([], "saledate")
+
+
+def _series_order():
+    return R.series_window([], "saledate")
 
 
 def market_series(spark: SparkSession, root: str, since: date | None = DEFAULT_SINCE) -> DataFrame:
@@ -28,7 +31,7 @@ def market_series(spark: SparkSession, root: str, since: date | None = DEFAULT_S
 def momentum(spark: SparkSession, root: str, since=DEFAULT_SINCE, window: int = 125) -> DataFrame:
     """The total against its mean over the last ``window`` rows, minus 1."""
     s = market_series(spark, root, since)
-    mean = R.rolling_mean("marketvalue", _W, window)
+    mean = R.rolling_mean("marketvalue", _series_order(), window)
     return (s.select("saledate", "marketvalue",
                      (F.try_divide(F.col("marketvalue"), mean) - 1.0).alias("momentum"))
              .orderBy("saledate"))
@@ -37,9 +40,9 @@ def momentum(spark: SparkSession, root: str, since=DEFAULT_SINCE, window: int =
 def relative_volatility(spark: SparkSession, root: str, since=DEFAULT_SINCE, std_window: int = 50,
                         smooth_window: int = 125) -> DataFrame:
     """Volatility of daily returns against its own smoothed mean, minus 1."""
-    s = R.with_pct_change(market_series(spark, root, since), "marketvalue", _W, "ret")
-    s = s.withColumn("std50", R.rolling_std("ret", _W, std_window))
-    vol = F.try_divide(F.col("std50"), R.rolling_mean("std50", _W, smooth_window)) - 1.0
+    s = R.with_pct_change(market_series(spark, root, since), "marketvalue", _series_order(), "ret")
+    s = s.withColumn("std50", R.rolling_std("ret", _series_order(), std_window))
+    vol = F.try_divide(F.col("std50"), R.rolling_mean("std50", _series_order(), smooth_window)) - 1.0
     return s.select("saledate", "ret", "std50", vol.alias("volatility")).orderBy("saledate")
 
 
@@ -65,7 +68,7 @@ def rolling_pct_rank(spark: SparkSession, root: str, since=DEFAULT_SINCE,
                      window: int = 500) -> DataFrame:
     """Percentile of the total among the last ``window`` rows, and in whole percent."""
     s = market_series(spark, root, since)
-    out = R.with_rolling_pct_rank(s, "marketvalue", _W, window, "pct_rank", "pct_rounded")
+    out = R.with_rolling_pct_rank(s, "marketvalue", _series_order(), window, "pct_rank", "pct_rounded")
     return out.select("saledate", "marketvalue", "pct_rank", "pct_rounded").orderBy("saledate")
 
 
@@ -74,15 +77,15 @@ def rolling_mean_std(spark: SparkSession, root: str, since=DEFAULT_SINCE, mean_w
     """Mean over the last ``mean_window`` rows and sample deviation over ``std_window``."""
     s = market_series(spark, root, since)
     return (s.select("saledate", "marketvalue",
-                     R.rolling_mean("marketvalue", _W, mean_window).alias("mean125"),
-                     R.rolling_std("marketvalue", _W, std_window).alias("std50"))
+                     R.rolling_mean("marketvalue", _series_order(), mean_window).alias("mean125"),
+                     R.rolling_std("marketvalue", _series_order(), std_window).alias("std50"))
              .orderBy("saledate"))
 
 
 def series_change(spark: SparkSession, root: str, since=DEFAULT_SINCE) -> DataFrame:
     """Change and relative change from the previous daily row."""
-    s = market_series(spark, root, since).withColumn("diff", R.series_diff("marketvalue", _W))
-    s = R.with_pct_change(s, "marketvalue", _W, "pct_change")
+    s = market_series(spark, root, since).withColumn("diff", R.series_diff("marketvalue", _series_order()))
+    s = R.with_pct_change(s, "marketvalue", _series_order(), "pct_change")
     return s.select("saledate", "marketvalue", "diff", "pct_change").orderBy("saledate")
 
 
@@ -107,7 +110,7 @@ def summary_gap_days(spark: SparkSession, root: str) -> DataFrame:
     """
     days = read_table(spark, root, "market_summary").select("saledate").where(
         F.col("saledate").isNotNull()).distinct()
-    nxt = days.withColumn("_next", F.lead("saledate").over(_W))
+    nxt = days.withColumn("_next", F.lead("saledate").over(_series_order()))
     gaps = (nxt.where(F.datediff("_next", "saledate") > 1)
                .select(F.explode(F.sequence(F.date_add("saledate", 1), F.date_sub("_next", 1)))
                         .alias("missing_date"),
