@@ -178,3 +178,18 @@ def duplicate_team_ids(spark: SparkSession, root: str) -> DataFrame:
                  .select("team_id", "row_count", "name_variants",
                          (F.col("_folded") <= 1).alias("same_name_folded"))
                  .orderBy("team_id"))
+
+
+def team_form_current_names(spark: SparkSession, root: str, since=DEFAULT_SINCE,
+                            load_time: datetime | None = None,
+                            layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Team form with names from the current team dimension, one row per side row.
+
+    The dimension holds one row per team id (the latest registration), so the
+    join can no longer multiply rows.
+    """
+    from tidemark.plans.loads import current_teams
+
+    teams = current_teams(read_table(spark, root, "football_teams"))
+    return team_form_of(read_table(spark, root, "football_matches"), teams, since, load_time,
+                        layout)
