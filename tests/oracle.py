@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 from pathlib import Path
@@ -29,8 +30,10 @@ def run_sql(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item"):
@@ -70,8 +73,14 @@ def mismatches(spark_pdf: pd.DataFrame, sql_pdf: pd.DataFrame, columns: list[str
         return out
     spark_pdf, sql_pdf = normalise(spark_pdf), normalise(sql_pdf)
 
+    def cell(v):
+        v = _norm(v)
+        if isinstance(v, float):
+            return f"{v:.8g}"
+        return str(v)
+
     def key(df):
-        return df[columns].astype(str).agg("|".join, axis=1)
+        return df[columns].map(cell).agg("|".join, axis=1)
 
     a = spark_pdf[columns].assign(_k=key(spark_pdf)).sort_values("_k").reset_index(drop=True)
     b = sql_pdf[columns].assign(_k=key(sql_pdf)).sort_values("_k").reset_index(drop=True)

@@ -158,3 +158,120 @@ def department_activity_index(spark: SparkSession, root: str, window: int = 50)
     return (daily.select("department", "treatmentdate", "row_count",
                          R.rolling_mean("row_count", w, window).alias("activity_index"))
                  .orderBy("department", "treatmentdate"))
+
+
+# The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
+# used to check the Spark plans on small data.
+
+_USED_PRODUCT_ROWS_SQL = """
+used AS (
+    SELECT line_id, productid, saledate, revenue, store_code FROM product_sales
+    WHERE productid IS NOT NULL AND saledate IS NOT NULL AND revenue > 0 AND NOT isnan(revenue)
+),
+per_row AS (
+    SELECT *,
+           CASE WHEN count(*) OVER prev20 = 20 THEN avg(revenue) OVER prev20 END AS prior_mean,
+           CASE WHEN count(*) OVER prev20 = 20
+                THEN revenue::DECIMAL(38,10) * 20 > sum(revenue::DECIMAL(38,10)) OVER prev20 END AS above,
+           CASE WHEN count(*) OVER prev250 = 250 THEN max(revenue) OVER prev250 END AS prior_max,
+           CASE WHEN count(*) OVER prev250 = 250 THEN min(revenue) OVER prev250 END AS prior_min,
+           revenue - lag(revenue) OVER ord AS change,
+           sum(revenue) OVER (ord ROWS UNBOUNDED PRECEDING) AS running_revenue,
+           count(*) OVER (ord ROWS UNBOUNDED PRECEDING) AS running_lines
+    FROM used
+    WINDOW ord AS (PARTITION BY productid ORDER BY saledate, line_id, revenue),
+           prev20 AS (ord ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING),
+           prev250 AS (ord ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING)
+)"""
+
+UPTREND_COUNT_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT saledate, count(prior_mean) AS rows_with_baseline, count(*) FILTER (WHERE above) AS uptrend
+FROM per_row GROUP BY saledate HAVING count(prior_mean) > 0 ORDER BY saledate"""
+
+UPTREND_RATIO_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT saledate, count(*) AS row_count,
+       CASE WHEN count(prior_mean) > 0 THEN count(*) FILTER (WHERE above) END AS uptrend,
+       CASE WHEN count(prior_mean) > 0 THEN (count(*) FILTER (WHERE above)) / count(*) END AS ratio_uptrend
+FROM per_row GROUP BY saledate ORDER BY saledate"""
+
+ACTIVITY_INDEX_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """,
+daily AS (SELECT saledate, count(*) AS row_count FROM used GROUP BY saledate)
+SELECT saledate, row_count,
+       CASE WHEN count(*) OVER w = 50 THEN avg(row_count) OVER w END AS activity_index
+FROM daily WINDOW w AS (ORDER BY saledate ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+ORDER BY saledate"""
+
+DIRECTION_COUNTS_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT saledate, count(*) FILTER (WHERE change > 0) AS increased,
+       count(*) FILTER (WHERE change < 0) AS decreased, count(*) FILTER (WHERE change = 0) AS stable,
+       count(*) FILTER (WHERE change > 0) - count(*) FILTER (WHERE change < 0) AS net
+FROM per_row GROUP BY saledate HAVING count(change) > 0 ORDER BY saledate"""
+
+BREADTH_INDEX_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """,
+daily AS (
+    SELECT saledate, count(*) FILTER (WHERE change > 0) - count(*) FILTER (WHERE change < 0) AS net
+    FROM per_row GROUP BY saledate HAVING count(change) > 0
+)
+SELECT saledate, net, CASE WHEN count(*) OVER w = 25 THEN avg(net) OVER w END AS breadth_index
+FROM daily WINDOW w AS (ORDER BY saledate ROWS BETWEEN 24 PRECEDING AND CURRENT ROW)
+ORDER BY saledate"""
+
+BREADTH_INDEX_BY_STORE_SQL = """
+WITH used AS (
+    SELECT line_id, productid, saledate, revenue, store_code FROM product_sales
+    WHERE productid IS NOT NULL AND saledate IS NOT NULL AND revenue > 0 AND NOT isnan(revenue)
+      AND store_code IS NOT NULL
+),
+per_row AS (
+    SELECT *, revenue - lag(revenue) OVER (PARTITION BY store_code, productid
+                                           ORDER BY saledate, line_id, revenue) AS change
+    FROM used
+),
+daily AS (
+    SELECT store_code, saledate, count(*) FILTER (WHERE change > 0) AS increased,
+           count(*) FILTER (WHERE change < 0) AS decreased
+    FROM per_row GROUP BY store_code, saledate HAVING count(change) > 0
+)
+SELECT store_code, saledate, increased, decreased, increased - decreased AS net,
+       CASE WHEN count(*) OVER w = 25 THEN avg(increased - decreased) OVER w END AS breadth_index
+FROM daily
+WINDOW w AS (PARTITION BY store_code ORDER BY saledate ROWS BETWEEN 24 PRECEDING AND CURRENT ROW)
+ORDER BY store_code, saledate"""
+
+HIGH_LOW_DISTANCE_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT line_id, productid, saledate, revenue, prior_max, prior_min,
+       revenue / prior_max - 1 AS high, revenue / prior_min - 1 AS low
+FROM per_row"""
+
+NEW_HIGHS_LOWS_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT saledate, count(*) AS rows_ranked, count(*) FILTER (WHERE revenue > prior_max) AS new_highs,
+       count(*) FILTER (WHERE revenue < prior_min) AS new_lows
+FROM per_row WHERE prior_max IS NOT NULL AND prior_min IS NOT NULL
+GROUP BY saledate ORDER BY saledate"""
+
+ENTITY_BASELINE_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT line_id, productid, saledate, revenue, prior_mean, above FROM per_row"""
+
+ENTITY_CHANGE_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT line_id, productid, saledate, revenue, change,
+       CASE WHEN change > 0 THEN 1 WHEN change < 0 THEN -1 WHEN change = 0 THEN 0 END AS direction
+FROM per_row"""
+
+ENTITY_RUNNING_TOTAL_SQL = "WITH" + _USED_PRODUCT_ROWS_SQL + """
+SELECT line_id, productid, saledate, revenue, running_revenue, running_lines FROM per_row"""
+
+DEPARTMENT_ACTIVITY_INDEX_SQL = """
+WITH used AS (
+    SELECT nullif(lower(trim(department)), '') AS department, treatmentdate FROM patient_treatment
+    WHERE patientid IS NOT NULL AND treatmentdate IS NOT NULL AND treatmentcost > 0
+      AND NOT isnan(treatmentcost)
+),
+daily AS (
+    SELECT department, treatmentdate, count(*) AS row_count FROM used
+    WHERE department IS NOT NULL GROUP BY ALL
+)
+SELECT department, treatmentdate, row_count,
+       CASE WHEN count(*) OVER w = 50 THEN avg(row_count) OVER w END AS activity_index
+FROM daily
+WINDOW w AS (PARTITION BY department ORDER BY treatmentdate ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+ORDER BY department, treatmentdate"""

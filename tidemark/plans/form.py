@@ -193,3 +193,96 @@ def team_form_current_names(spark: SparkSession, root: str, since=DEFAULT_SINCE,
     teams = current_teams(read_table(spark, root, "football_teams"))
     return team_form_of(read_table(spark, root, "football_matches"), teams, since, load_time,
                         layout)
+
+
+# The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
+# used to check the Spark plans on small data.
+
+_SIDE_ROWS_SQL = """
+sides AS (
+    SELECT match_id, match_date, 'home' AS side, home_team AS team, home_goals AS goals,
+           away_goals AS conceded FROM football_matches WHERE match_date >= DATE '2020-01-01'
+    UNION ALL
+    SELECT match_id, match_date, 'away', away_team, away_goals, home_goals
+    FROM football_matches WHERE match_date >= DATE '2020-01-01'
+),
+form AS (
+    SELECT *, (goals - conceded)::INT AS goal_diff,
+           CASE WHEN team IS NOT NULL AND count(goals) OVER prev5 = 5 THEN avg(goals) OVER prev5 END
+               AS avg_goals_5,
+           CASE WHEN team IS NOT NULL AND goals - conceded IS NOT NULL
+                THEN sum(goals - conceded) OVER (ord ROWS UNBOUNDED PRECEDING) END::BIGINT
+               AS cum_goal_diff
+    FROM sides
+    WINDOW ord AS (PARTITION BY team ORDER BY match_date, match_id),
+           prev5 AS (ord ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)"""
+
+MATCH_SIDES_SQL = "WITH" + _SIDE_ROWS_SQL + """
+SELECT match_id, match_date, side, team, goals, conceded FROM sides"""
+
+RECENT_GOALS_SQL = "WITH" + _SIDE_ROWS_SQL + """
+SELECT match_id, match_date, team, goals, avg_goals_5 FROM form"""
+
+CUMULATIVE_GOAL_DIFF_SQL = "WITH" + _SIDE_ROWS_SQL + """
+SELECT match_id, match_date, team, goal_diff, cum_goal_diff FROM form"""
+
+TEAM_FORM_SQL = "WITH" + _SIDE_ROWS_SQL + """
+SELECT f.match_date, f.team, t.team_name, t.country, f.goals, f.conceded, f.avg_goals_5,
+       f.cum_goal_diff
+FROM form f LEFT JOIN football_teams t ON t.team_id = f.team ORDER BY f.match_date"""
+
+TEAM_FORM_CURRENT_NAMES_SQL = "WITH" + _SIDE_ROWS_SQL + """,
+current AS (
+    SELECT team_id, team_name, country FROM football_teams
+    QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY updated_at DESC, team_name) = 1
+)
+SELECT f.match_date, f.team, t.team_name, t.country, f.goals, f.conceded, f.avg_goals_5,
+       f.cum_goal_diff
+FROM form f LEFT JOIN current t ON t.team_id = f.team ORDER BY f.match_date"""
+
+TEAM_LATEST_FORM_SQL = "WITH" + _SIDE_ROWS_SQL + """,
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY team ORDER BY match_date DESC, match_id DESC) AS back,
+           count(*) OVER (PARTITION BY team) AS matches
+    FROM form WHERE team IS NOT NULL
+)
+SELECT team, match_date AS last_match_date, matches, avg_goals_5, cum_goal_diff
+FROM numbered WHERE back = 1 ORDER BY team"""
+
+TOP_FORM_TEAMS_SQL = "WITH" + _SIDE_ROWS_SQL + """,
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY team ORDER BY match_date DESC, match_id DESC) AS back
+    FROM form WHERE team IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY avg_goals_5 DESC, cum_goal_diff DESC NULLS LAST, team)::INT
+           AS position, team, avg_goals_5, cum_goal_diff
+FROM numbered WHERE back = 1 AND avg_goals_5 IS NOT NULL
+ORDER BY position LIMIT 10"""
+
+TEAM_SEASON_SUMMARY_SQL = """
+WITH matches AS (
+    SELECT DISTINCT ON (match_id) * FROM football_matches
+    WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL
+),
+sides AS (
+    SELECT home_team AS team, season, home_goals AS gf, away_goals AS ga FROM matches
+    UNION ALL SELECT away_team, season, away_goals, home_goals FROM matches
+)
+SELECT team, season, count(*) AS played, sum(gf)::BIGINT AS goals_for, sum(ga)::BIGINT AS goals_against,
+       (sum(gf) - sum(ga))::BIGINT AS goal_diff
+FROM sides WHERE team IS NOT NULL GROUP BY team, season ORDER BY team, season"""
+
+UNKNOWN_TEAM_REFERENCES_SQL = """
+WITH sides AS (
+    SELECT match_id, 'home' AS side, home_team AS team FROM football_matches
+    UNION ALL SELECT match_id, 'away', away_team FROM football_matches
+)
+SELECT DISTINCT match_id, side, team FROM sides
+WHERE team IS NOT NULL AND team NOT IN (SELECT team_id FROM football_teams)
+ORDER BY match_id, side"""
+
+DUPLICATE_TEAM_IDS_SQL = """
+SELECT team_id, count(*) AS row_count, count(DISTINCT team_name) AS name_variants,
+       count(DISTINCT lower(trim(team_name))) <= 1 AS same_name_folded
+FROM football_teams GROUP BY team_id HAVING count(*) > 1 ORDER BY team_id"""

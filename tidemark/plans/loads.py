@@ -232,3 +232,58 @@ def team_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """Each team's registrations as validity intervals, the newest one current."""
     return registration_history(read_table(spark, root, "football_teams")).orderBy(
         "team_id", "valid_from")
+
+
+# The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
+# used to check the Spark plans on small data.
+
+_PRODUCT_REASON_SQL = """
+CASE WHEN productid IS NULL OR trim(productid) = '' THEN 'missing_product'
+     WHEN saledate IS NULL THEN 'missing_date'
+     WHEN saledate > timezone('UTC', ingested_at)::DATE THEN 'future_date'
+     WHEN revenue IS NULL OR isnan(revenue) THEN 'missing_revenue' END"""
+
+LOAD_PRODUCT_SALES_SQL = f"""
+SELECT DISTINCT ON (line_id) line_id, basket_id, store_code, productid, saledate, quantity, revenue,
+       ingested_at
+FROM product_sales WHERE ({_PRODUCT_REASON_SQL}) IS NULL"""
+
+QUARANTINE_PRODUCT_SALES_SQL = f"""
+SELECT line_id, max({_PRODUCT_REASON_SQL}) AS reason, count(*) AS copies
+FROM product_sales GROUP BY line_id HAVING max({_PRODUCT_REASON_SQL}) IS NOT NULL ORDER BY line_id"""
+
+LOAD_PATIENT_TREATMENT_SQL = """
+SELECT DISTINCT ON (treatment_id) * FROM patient_treatment
+WHERE patientid IS NOT NULL AND treatmentdate IS NOT NULL AND treatmentdate >= DATE '1990-01-01'
+  AND treatmentdate <= timezone('UTC', ingested_at)::DATE
+  AND treatmentcost IS NOT NULL AND NOT isnan(treatmentcost)"""
+
+LOAD_TREATMENT_FACT_SQL = """
+SELECT * FROM treatment_fact
+WHERE patient_id IS NOT NULL AND treatment_date IS NOT NULL AND treatment_date >= DATE '1990-01-01'
+  AND treatment_date <= timezone('UTC', created_at)::DATE
+  AND treatment_cost IS NOT NULL AND NOT isnan(treatment_cost)"""
+
+LOAD_DISH_SALES_SQL = """
+SELECT DISTINCT ON (sale_line_id) * FROM dish_sales
+WHERE dishid IS NOT NULL AND saledate IS NOT NULL AND saledate <= timezone('UTC', ingested_at)::DATE
+  AND revenue IS NOT NULL AND NOT isnan(revenue)"""
+
+LOAD_FOOTBALL_MATCHES_SQL = """
+SELECT DISTINCT ON (match_id) * FROM football_matches
+WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND home_team <> away_team
+  AND (home_goals IS NULL) = (away_goals IS NULL)"""
+
+LOAD_FOOTBALL_TEAMS_SQL = """
+SELECT team_id, arg_min(team_name, (-epoch_us(updated_at), team_name)) AS team_name,
+       arg_min(country, (-epoch_us(updated_at), team_name)) AS country,
+       arg_min(founded_year, (-epoch_us(updated_at), team_name)) AS founded_year,
+       max(updated_at) AS updated_at, count(*) AS versions
+FROM football_teams GROUP BY team_id ORDER BY team_id"""
+
+TEAM_DIMENSION_HISTORY_SQL = """
+WITH regs AS (SELECT DISTINCT * FROM football_teams)
+SELECT team_id, team_name, country, founded_year, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY team_id ORDER BY updated_at, team_name) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY team_id ORDER BY updated_at, team_name) IS NULL AS is_current
+FROM regs ORDER BY team_id, valid_from"""

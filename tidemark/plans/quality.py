@@ -161,3 +161,62 @@ def approx_daily_revenue_quantiles(spark: SparkSession, root: str,
                 .select("saledate", "lines", F.col("_q")[0].alias("p50_revenue"),
                         F.col("_q")[1].alias("p90_revenue"))
                 .orderBy("saledate"))
+
+
+# The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
+# used to check the Spark plans on small data. Approximate queries have none.
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH lines AS (
+    SELECT DISTINCT ON (line_id) line_id, saledate, ingested_at FROM product_sales
+    WHERE saledate IS NOT NULL
+),
+delays AS (
+    SELECT (timezone('UTC', ingested_at)::DATE - saledate)::INT AS delay_days, count(*) AS lines
+    FROM lines GROUP BY 1
+)
+SELECT delay_days, lines,
+       sum(lines) OVER (ORDER BY delay_days ROWS UNBOUNDED PRECEDING) / sum(lines) OVER () AS cumulative_share
+FROM delays ORDER BY delay_days"""
+
+HOT_ENTITIES_SQL = """
+SELECT productid, count(*) AS lines, count(*) / (SELECT count(*) FROM product_sales) AS share
+FROM product_sales WHERE productid IS NOT NULL GROUP BY productid
+HAVING count(*) / (SELECT count(*) FROM product_sales) >= 0.01
+ORDER BY lines DESC, productid"""
+
+REPEATED_DELIVERIES_SQL = """
+WITH per_line AS (
+    SELECT saledate, line_id, count(*) AS n FROM product_sales WHERE saledate IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1
+)
+SELECT saledate, count(*) AS repeated_lines, sum(n - 1)::BIGINT AS extra_rows
+FROM per_line GROUP BY saledate ORDER BY saledate"""
+
+_COUNTABLE_LINES_SQL = """
+lines AS (
+    SELECT DISTINCT ON (line_id) line_id, saledate, productid, revenue FROM product_sales
+    WHERE saledate IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue)
+),
+detail AS (
+    SELECT saledate, count(*) AS lines, sum(revenue::DECIMAL(18,2))::DECIMAL(18,2) AS revenue,
+           count(DISTINCT productid) AS products
+    FROM lines GROUP BY saledate
+)"""
+
+DAILY_DETAIL_TOTALS_SQL = "WITH" + _COUNTABLE_LINES_SQL + """
+SELECT * FROM detail ORDER BY saledate"""
+
+LATEST_DAILY_TOTALS_SQL = """
+SELECT saledate, arg_max_null(marketvalue, ingested_at) AS marketvalue,
+       max(ingested_at) AS ingested_at, count(*) - 1 AS restated
+FROM market_summary GROUP BY saledate ORDER BY saledate"""
+
+SUMMARY_DETAIL_RECONCILIATION_SQL = "WITH" + _COUNTABLE_LINES_SQL + """,
+summary AS (
+    SELECT saledate, arg_max_null(marketvalue, ingested_at) AS summary_total
+    FROM market_summary GROUP BY saledate
+)
+SELECT coalesce(s.saledate, d.saledate) AS saledate, s.summary_total,
+       d.revenue::DOUBLE AS detail_total, s.summary_total - d.revenue::DOUBLE AS difference
+FROM summary s FULL OUTER JOIN detail d ON s.saledate = d.saledate ORDER BY saledate"""

@@ -116,3 +116,111 @@ def summary_gap_days(spark: SparkSession, root: str) -> DataFrame:
                         .alias("missing_date"),
                        (F.datediff("_next", "saledate") - 1).cast("int").alias("gap_length")))
     return gaps.orderBy("missing_date")
+
+
+# The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
+# used to check the Spark plans on small data.
+
+_MARKET_SERIES_SQL = """
+series AS (
+    SELECT saledate, marketvalue, row_number() OVER (ORDER BY saledate) AS t
+    FROM (SELECT saledate, marketvalue FROM market_summary
+          QUALIFY row_number() OVER (PARTITION BY saledate ORDER BY ingested_at DESC) = 1)
+    WHERE saledate >= DATE '2015-01-01'
+)"""
+
+MOMENTUM_SQL = "WITH" + _MARKET_SERIES_SQL + """
+SELECT saledate, marketvalue,
+       CASE WHEN count(marketvalue) OVER w = 125
+            THEN marketvalue / nullif(avg(marketvalue) OVER w, 0) - 1 END AS momentum
+FROM series WINDOW w AS (ORDER BY t ROWS BETWEEN 124 PRECEDING AND CURRENT ROW) ORDER BY saledate"""
+
+_RETURNS_SQL = _MARKET_SERIES_SQL + """,
+carried AS (
+    SELECT *, last_value(marketvalue IGNORE NULLS) OVER (ORDER BY t ROWS UNBOUNDED PRECEDING) AS c
+    FROM series
+),
+returns AS (
+    SELECT *, c / nullif(lag(c) OVER (ORDER BY t), 0) - 1 AS ret,
+           marketvalue - lag(marketvalue) OVER (ORDER BY t) AS diff
+    FROM carried
+)"""
+
+RELATIVE_VOLATILITY_SQL = "WITH" + _RETURNS_SQL + """,
+spread AS (
+    SELECT *, CASE WHEN count(ret) OVER w = 50 THEN stddev_samp(ret) OVER w END AS std50
+    FROM returns WINDOW w AS (ORDER BY t ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT saledate, ret, std50,
+       CASE WHEN count(std50) OVER w = 125 THEN std50 / nullif(avg(std50) OVER w, 0) - 1 END AS volatility
+FROM spread WINDOW w AS (ORDER BY t ROWS BETWEEN 124 PRECEDING AND CURRENT ROW) ORDER BY saledate"""
+
+SERIES_CHANGE_SQL = "WITH" + _RETURNS_SQL + """
+SELECT saledate, marketvalue, diff, ret AS pct_change FROM returns ORDER BY saledate"""
+
+ROLLING_MEAN_STD_SQL = "WITH" + _MARKET_SERIES_SQL + """
+SELECT saledate, marketvalue,
+       CASE WHEN count(marketvalue) OVER w125 = 125 THEN avg(marketvalue) OVER w125 END AS mean125,
+       CASE WHEN count(marketvalue) OVER w50 = 50 THEN stddev_samp(marketvalue) OVER w50 END AS std50
+FROM series
+WINDOW w125 AS (ORDER BY t ROWS BETWEEN 124 PRECEDING AND CURRENT ROW),
+       w50 AS (ORDER BY t ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+ORDER BY saledate"""
+
+ROLLING_PCT_RANK_SQL = "WITH" + _MARKET_SERIES_SQL + """,
+ranked AS (
+    SELECT a.t,
+           CASE WHEN count(b.marketvalue) = 500
+                THEN (count(*) FILTER (WHERE b.marketvalue < a.marketvalue)
+                      + (count(*) FILTER (WHERE b.marketvalue = a.marketvalue) + 1) / 2.0) / 500 END AS p
+    FROM series a JOIN series b ON b.t BETWEEN a.t - 499 AND a.t
+    GROUP BY a.t
+)
+SELECT saledate, marketvalue, p::DOUBLE AS pct_rank, round_even(p::DOUBLE * 100.0, 0) AS pct_rounded
+FROM series JOIN ranked USING (t) ORDER BY saledate"""
+
+RSI_SQL = "WITH" + _RETURNS_SQL + """,
+moves AS (
+    SELECT t, saledate, marketvalue, diff AS change,
+           CASE WHEN diff > 0 THEN diff ELSE 0 END AS gain,
+           CASE WHEN diff < 0 THEN -diff ELSE 0 END AS loss
+    FROM returns
+),
+weighted AS (
+    SELECT a.t,
+           sum(b.gain * pow(13.0 / 14.0, a.t - b.t)) / sum(pow(13.0 / 14.0, a.t - b.t)) AS g,
+           sum(b.loss * pow(13.0 / 14.0, a.t - b.t)) / sum(pow(13.0 / 14.0, a.t - b.t)) AS l
+    FROM moves a JOIN moves b ON b.t <= a.t GROUP BY a.t
+)
+SELECT saledate, marketvalue, change, gain::DOUBLE AS gain, loss::DOUBLE AS loss,
+       CASE WHEN t >= 14 THEN g END AS avg_gain, CASE WHEN t >= 14 THEN l END AS avg_loss,
+       CASE WHEN t < 14 THEN NULL WHEN l = 0 THEN CASE WHEN g > 0 THEN 100.0 END
+            ELSE 100 - 100 / (1 + g / l) END AS rsi
+FROM moves JOIN weighted USING (t) ORDER BY saledate"""
+
+EWM_MEAN_SQL = "WITH" + _MARKET_SERIES_SQL + """,
+known AS (
+    SELECT saledate, marketvalue, row_number() OVER (ORDER BY saledate) AS k
+    FROM series WHERE marketvalue IS NOT NULL
+),
+weighted AS (
+    SELECT a.k, sum(b.marketvalue * pow(13.0 / 14.0, a.k - b.k)) / sum(pow(13.0 / 14.0, a.k - b.k)) AS e
+    FROM known a JOIN known b ON b.k <= a.k GROUP BY a.k
+)
+SELECT saledate, marketvalue, CASE WHEN k >= 14 THEN e END AS ewm
+FROM known JOIN weighted USING (k) ORDER BY saledate"""
+
+RESTATED_DAILY_TOTALS_SQL = """
+SELECT saledate, count(*) AS loads, arg_min_null(marketvalue, ingested_at) AS first_total,
+       arg_max_null(marketvalue, ingested_at) AS latest_total,
+       arg_max_null(marketvalue, ingested_at) - arg_min_null(marketvalue, ingested_at) AS change
+FROM market_summary GROUP BY saledate HAVING count(*) > 1 ORDER BY saledate"""
+
+SUMMARY_GAP_DAYS_SQL = """
+WITH present AS (SELECT DISTINCT saledate FROM market_summary WHERE saledate IS NOT NULL),
+gaps AS (
+    SELECT saledate AS a, lead(saledate) OVER (ORDER BY saledate) AS b FROM present
+)
+SELECT d::DATE AS missing_date, (b - a - 1)::INT AS gap_length
+FROM gaps, generate_series(a + 1, b - 1, INTERVAL 1 DAY) g(d)
+WHERE b - a > 1 ORDER BY missing_date"""
