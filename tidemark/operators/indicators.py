@@ -39,8 +39,15 @@ class Windows:
 
 DEFAULT_WINDOWS = Windows()
 
-# Money compared exactly: values with up to 10 decimal places keep their value.
-EXACT = "decimal(38,10)"
+# Money is compared exactly in millionths of a unit: a value with up to six
+# decimal places keeps its value, and sums of such longs are exact and fast
+# (decimal sums wider than 18 digits fall back to slow arbitrary precision).
+MONEY_SCALE = 1_000_000
+
+
+def fixed_point(value) -> "F.Column":
+    """A money value as a whole number of millionths."""
+    return F.round(value * F.lit(float(MONEY_SCALE))).cast("long")
 
 
 @dataclass(frozen=True)
@@ -80,10 +87,10 @@ def used_rows(df: DataFrame, panel: Panel) -> DataFrame:
 
 
 def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
-                extreme: int | None = None, change: bool = True) -> DataFrame:
+                extreme: int | None = None, change: bool = True, mean: bool = True) -> DataFrame:
     """Per-row entity windows over the used rows.
 
-    Adds ``prior_mean`` and ``above`` (previous ``baseline`` rows),
+    Adds ``prior_mean`` (unless ``mean`` is False) and ``above`` (previous ``baseline`` rows),
     ``prior_max`` and ``prior_min`` (previous ``extreme`` rows), and ``change``
     and ``direction`` (from the previous row), as requested.
     """
@@ -91,12 +98,13 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
     v = F.col(panel.value)
     halo = max(baseline or 0, extreme or 0, 1 if change else 0)
 
-    exact = v.cast(EXACT)
+    exact = fixed_point(v)
 
     def build(w):
         cols = {}
-        if baseline:
+        if baseline and mean:
             cols["prior_mean"] = S.full_prior(F.avg, v, w, baseline)
+        if baseline:
             cols["_prior_sum"] = S.full_prior(F.sum, exact, w, baseline)
         if extreme:
             cols["prior_max"] = S.full_prior(F.max, v, w, extreme)
@@ -105,9 +113,9 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
             cols["change"] = v - F.lag(v).over(w)
         return cols
 
-    rows = S.with_frames(S.number_rows(used, seq), seq, halo, build)
+    rows = S.sequence_windows(used, seq, halo, build)
     if baseline:
-        # Compare value * n with the exact decimal sum, so a value equal to its
+        # Compare value * n with the exact fixed-point sum, so a value equal to its
         # baseline is never "above" because of rounding in the mean.
         rows = (rows.withColumn("above", E.above_baseline(exact * F.lit(baseline), "_prior_sum"))
                     .drop("_prior_sum"))
@@ -119,8 +127,8 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
 def daily_panel_counts(rows: DataFrame, panel: Panel) -> DataFrame:
     """One row per (series, date) with the counts behind uptrend, activity and breadth."""
     aggs = [F.count(F.lit(1)).alias("row_count")]
-    if "prior_mean" in rows.columns:
-        aggs += [F.count("prior_mean").alias("rows_with_baseline"),
+    if "above" in rows.columns:
+        aggs += [F.count("above").alias("rows_with_baseline"),
                  F.sum(F.col("above").cast("long")).alias("uptrend")]
     if "change" in rows.columns:
         ch = F.col("change")
@@ -137,7 +145,7 @@ def daily_panel_indicators(used: DataFrame, panel: Panel,
     Activity rolls over all dates with rows; breadth over dates with at least
     one change row only.
     """
-    rows = entity_rows(used, panel, baseline=windows.baseline)
+    rows = entity_rows(used, panel, baseline=windows.baseline, mean=False)
     daily = daily_panel_counts(rows, panel)
     return with_daily_indicators(daily, panel.series_keys, panel.date, windows)
 

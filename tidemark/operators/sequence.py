@@ -20,6 +20,12 @@ all sale lines. Instead rows are numbered in three distributed steps:
 
 Running totals need no blocks: a running sum inside the chunk plus the sum of
 all earlier chunks, taken from the chunk-size table.
+
+Only *hot* groups, those with more than ``hot_rows`` rows, take these steps.
+``sequence_windows`` first counts rows per group (an aggregate that combines
+map-side), broadcasts the list of hot groups (at most ``rows / hot_rows``
+entries) and evaluates every other group with one plain window partitioned by
+its keys: one shuffle and one sort, as cheap as it gets.
 """
 
 from __future__ import annotations
@@ -42,8 +48,9 @@ _HOME = "_seq_home"
 class Layout:
     """How finely sequences are cut; the results never depend on it."""
 
-    chunk_rows: int = 4_000_000
-    block_rows: int = 4_000_000
+    hot_rows: int = 2_000_000
+    chunk_rows: int = 1_000_000
+    block_rows: int = 1_000_000
 
 
 DEFAULT_LAYOUT = Layout()
@@ -158,3 +165,48 @@ def full_prior(agg: Callable[[Column], Column], x: str | Column, w: WindowSpec,
     x = F.col(x) if isinstance(x, str) else x
     frame = prior(w, n)
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
+
+
+_HOT = "_seq_hot"
+
+
+def sequence_windows(df: DataFrame, seq: Sequence, halo: int,
+                     build: Callable[[WindowSpec], dict[str, Column]] | None = None,
+                     running: dict[str, Column] | None = None) -> DataFrame:
+    """Number each group's rows, add running sums and window columns.
+
+    Adds ``POSITION``, the ``running`` sums (as in ``number_rows``) and the
+    columns of ``build`` (as in ``with_frames``, frames reaching at most
+    ``halo`` rows back). Groups with more than ``layout.hot_rows`` rows are cut
+    into chunks and blocks; all others run in one plain window by key.
+    """
+    running = running or {}
+    limit = seq.layout.hot_rows
+    hot = (df.groupBy(*seq.keys).agg(F.count(F.lit(1)).alias("_seq_n"))
+             .where(F.col("_seq_n") > limit).select(*seq.keys, F.lit(True).alias(_HOT)))
+    # One small job decides the plan: with no hot group, the split path and
+    # its extra scans are left out altogether.
+    any_hot = not hot.isEmpty()
+    if any_hot:
+        # At most rows / hot_rows groups are hot: a bounded side, safe to broadcast.
+        flagged = df.join(F.broadcast(hot), list(seq.keys), "left")
+        cold = flagged.where(F.col(_HOT).isNull()).drop(_HOT)
+        warm = flagged.where(F.col(_HOT).isNotNull()).drop(_HOT)
+    else:
+        cold = df
+
+    w = Window.partitionBy(*seq.keys).orderBy(*seq.order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = {POSITION: (F.row_number().over(w) - 1).cast("long")}
+    cols.update({n: F.sum(e).over(upto) for n, e in running.items()})
+    if build is not None:
+        cols.update(build(w))
+    plain = cold.select("*", *[c.alias(n) for n, c in cols.items()])
+    if not any_hot:
+        return plain
+
+    split = number_rows(warm, seq, running)
+    split = split.withColumn(POSITION, F.col(POSITION).cast("long"))
+    if build is not None:
+        split = with_frames(split, seq, max(halo, 1), build)
+    return plain.unionByName(split)

@@ -36,7 +36,8 @@ def product_rows(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) ->
 
 def _daily(spark: SparkSession, root: str, layout: Layout, baseline: int | None = 20) -> DataFrame:
     panel = _panel(layout)
-    rows = I.entity_rows(product_rows(spark, root), panel, baseline=baseline)
+    rows = I.entity_rows(product_rows(spark, root), panel, baseline=baseline,
+                         change=baseline is None, mean=False)
     return I.daily_panel_counts(rows, panel)
 
 
@@ -137,7 +138,7 @@ def entity_running_total(spark: SparkSession, root: str,
     """Per used row, the product's running revenue and line count, one row at a time."""
     used = product_rows(spark, root)
     seq = _panel(layout).sequence(used)
-    rows = S.number_rows(used, seq, running={"running_revenue": F.col("revenue")})
+    rows = S.sequence_windows(used, seq, 0, running={"running_revenue": F.col("revenue")})
     return rows.select(*_ROW_COLUMNS, "running_revenue",
                        (F.col(S.POSITION) + 1).cast("long").alias("running_lines"))
 

@@ -47,10 +47,10 @@ def form_rows(sides: DataFrame, window: int = FORM_WINDOW,
     known = sides.where(F.col("team").isNotNull())
     seq = S.Sequence(keys=("team",), order=("match_date", "match_id"), split_by="match_id",
                      layout=layout)
-    numbered = S.number_rows(known, seq, running={"_cum": F.col("goal_diff").cast("long")})
     goals = F.col("goals")
-    rows = S.with_frames(numbered, seq, window, lambda w: {
-        "avg_goals_5": S.full_prior(F.avg, goals, w, window)})
+    rows = S.sequence_windows(known, seq, window, lambda w: {
+        "avg_goals_5": S.full_prior(F.avg, goals, w, window)},
+        running={"_cum": F.col("goal_diff").cast("long")})
     rows = rows.withColumn("cum_goal_diff",
                            F.when(F.col("goal_diff").isNotNull(), F.col("_cum"))).drop("_cum")
     unknown = (sides.where(F.col("team").isNull())
