@@ -49,6 +49,7 @@ class HealthPreset:
     loaded_at: str
     score: str
     created: str
+    detail_loaded_at: str = "ingested_at"
 
     def panel(self, layout: Layout = DEFAULT_LAYOUT, series_keys: tuple[str, ...] = ()) -> I.Panel:
         return I.Panel(entity=self.entity, date=self.date, value=self.value,
@@ -68,7 +69,7 @@ HOSPITAL_FACT = HealthPreset(
     domain="hospital_fact", detail="treatment_fact", entity="patient_id", date="treatment_date",
     value="treatment_cost", tiebreak=("treatment_key",), summary="hospital_daily_fact",
     summary_date="treatment_date", total="total_cost", loaded_at="loaded_at",
-    score="hospital_health_score", created="created_datetime")
+    score="hospital_health_score", created="created_datetime", detail_loaded_at="created_at")
 RESTAURANT = HealthPreset(
     domain="restaurant", detail="dish_sales", entity="dishid", date="saledate", value="revenue",
     tiebreak=("sale_line_id",), summary="restaurant_summary", summary_date="saledate",
@@ -212,7 +213,7 @@ def health_score_point_in_time(spark: SparkSession, root: str, cutoff=None, sinc
     summary = read_table(spark, root, preset.summary)
     if cutoff is None:
         cutoff = days_before_last_load(summary, preset.loaded_at, lookback_days)
-    detail = loaded_by(detail, "ingested_at", cutoff)
+    detail = loaded_by(detail, preset.detail_loaded_at, cutoff)
     summary = loaded_by(summary, preset.loaded_at, cutoff)
     return health_score_from(detail, summary, preset, since, load_time)
 
