@@ -155,22 +155,25 @@ def with_ewm_means(df: DataFrame, columns: dict[str, str], keys: Seq[str],
 
 
 def with_rolling_pct_ranks(df: DataFrame, columns: Seq[str], keys: Seq[str], order: str,
-                           n: int, prefix: str = "rank_") -> DataFrame:
+                           n: int, prefix: str = "rank_", pieces: int = 8) -> DataFrame:
     """``with_rolling_pct_rank`` for several columns at once, in whole percent.
 
-    Written as a range self-join: rows are numbered, cut into buckets of ``n``
-    positions, and each row meets the rows of its own and the previous bucket,
-    keeping the ``n`` rows ending at it. Every row meets at most ``2n`` rows, and
-    all counting runs as one compiled aggregate.
+    Written as a range self-join: rows are numbered and cut into buckets of
+    ``n / pieces`` positions; each row meets the rows of its own bucket and
+    the ``pieces`` buckets before it, keeping the ``n`` rows ending at it. A
+    row meets at most ``n + n / pieces`` rows, and all counting runs as one
+    compiled aggregate.
     """
     keys = list(keys)
     t = "_rank_t"
+    width = max(1, -(-n // pieces))
     numbered = df.withColumn(t, F.row_number().over(series_window(keys, order)))
-    me = numbered.select(*keys, t, F.floor((F.col(t) - 1) / n).alias("_bucket"),
+    bucket = F.floor((F.col(t) - 1) / width)
+    me = numbered.select(*keys, t, bucket.alias("_bucket"),
                          *[F.col(c).alias(f"_me_{c}") for c in columns])
+    reach = -(-n // width)
     other = numbered.select(*keys, F.col(t).alias("_o_t"),
-                            F.explode(F.array(F.floor((F.col(t) - 1) / n),
-                                              F.floor((F.col(t) - 1) / n) + 1)).alias("_bucket"),
+                            F.explode(F.sequence(bucket, bucket + reach)).alias("_bucket"),
                             *[F.col(c).alias(f"_o_{c}") for c in columns])
     pairs = me.join(other, [*keys, "_bucket"]).where(
         (F.col("_o_t") <= F.col(t)) & (F.col("_o_t") > F.col(t) - n))
