@@ -155,7 +155,7 @@ def with_ewm_means(df: DataFrame, columns: dict[str, str], keys: Seq[str],
 
 
 def with_rolling_pct_ranks(df: DataFrame, columns: Seq[str], keys: Seq[str], order: str,
-                           n: int, prefix: str = "rank_", pieces: int = 8) -> DataFrame:
+                           n: int, prefix: str = "rank_", pieces: int = 4) -> DataFrame:
     """``with_rolling_pct_rank`` for several columns at once, in whole percent.
 
     Written as a range self-join: rows are numbered and cut into buckets of
