@@ -26,15 +26,15 @@ FORM_COLUMNS = ["match_date", "team", "team_name", "country", "goals", "conceded
                 "cum_goal_diff", "createddatetime"]
 
 
-def match_sides_of(matches: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
-    """Two rows per match, home and away, from one scan of the matches."""
+def match_sides_of(matches: DataFrame, since=DEFAULT_SINCE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Two rows per match, home and away, from one scan of the matches (``carry`` kept)."""
     if since is not None:
         matches = matches.where(F.col("match_date") >= F.lit(since).cast("date"))
     home = F.struct(F.lit("home").alias("side"), F.col("home_team").alias("team"),
                     F.col("home_goals").alias("goals"), F.col("away_goals").alias("conceded"))
     away = F.struct(F.lit("away").alias("side"), F.col("away_team").alias("team"),
                     F.col("away_goals").alias("goals"), F.col("home_goals").alias("conceded"))
-    return matches.select("match_id", "match_date", F.inline(F.array(home, away)))
+    return matches.select("match_id", "match_date", *carry, F.inline(F.array(home, away)))
 
 
 def form_rows(sides: DataFrame, window: int = FORM_WINDOW,
@@ -145,9 +145,7 @@ def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
     matches = (read_table(spark, root, "football_matches")
                .where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
                .dropDuplicates(["match_id"]))
-    sides = (match_sides_of(matches, since=None)
-             .join(matches.select("match_id", "season"), "match_id")
-             .where(F.col("team").isNotNull()))
+    sides = match_sides_of(matches, since=None, carry=("season",)).where(F.col("team").isNotNull())
     return (sides.groupBy("team", "season")
                  .agg(F.count(F.lit(1)).alias("played"),
                       F.sum("goals").cast("long").alias("goals_for"),
