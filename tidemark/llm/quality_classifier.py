@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def text_view(texts: list[bytes | None], odds: np.ndarray, known: dict[bytes, fl
         words = set(tokens(text))
         if len(known) > WORDS:
             known.clear()
-        for w in words - known.keys():
+        for w in filterfalse(known.__contains__, words):
             known[w] = float(odds[features(w.strip(STRIP))].max())
         found = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
         n_words, chars, symbols, dup_lines, repeated, lines, capitals, exclaims = measures(text)

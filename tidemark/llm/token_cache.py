@@ -10,16 +10,39 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
+from itertools import filterfalse
 
-import numpy as np
-
-#: Words kept at most; the cache starts anew beyond it, so memory stays bounded.
-WORDS = 700_000
+#: Words kept at most. When half as many are new, those not met since the last time are forgotten.
+WORDS = 1_000_000
 #: Bytes of new words that are encoded in one call.
 BATCH_BYTES = 1 << 20
-units = re.compile(r"\s*\S+|\s+").findall
+by_rule = re.compile(r"\s*\S+|\s+").findall
+#: White space of more than one character, or at either end of a text.
 PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a\n "
+FIRST = "\0"
+
+
+def odd_space(text: str) -> bool:
+    """Whether white space may stand together or at either end."""
+    return "  " in text or "\n\n" in text or " \n" in text or "\n " in text or FIRST in text or text[:1].isspace() or text[-1:].isspace()
+
+
+def units(text: str) -> list[str]:
+    """The words of a text, each for the white space before it and itself.
+
+    A word after one space stands for both, one after a line break starts with it, and the
+    first starts with ``FIRST``. Texts with other white space are cut by a slower rule.
+    """
+    if odd_space(text):
+        return [u[1:] if u[0] == " " and u[1:2] not in ("", "\n", FIRST) else u if u[0] == "\n" else FIRST + u for u in by_rule(text)]
+    return (FIRST + text).replace("\n", " \n").split(" ") if text else []
+
+
+def spelled(unit: str) -> str:
+    """The characters that a unit stands for."""
+    return unit[1:] if unit[0] == FIRST else unit if unit[0] == "\n" else " " + unit
 
 
 class Encoder:
@@ -36,25 +59,30 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[str, bytes] = {}
-        whole = self._ids([PROBE])[0]
+        self.older: dict[str, bytes] = {}
         self.tails = {t: x for t, x in zip(",.", self._ids(",."))}
-        self.by_word = all(b"".join(self._ids(parts)) == whole for parts in (units(PROBE), re.findall(r"\s*\S+?(?=[,.](?:\s|$))|[,.](?=\s|$)|\s*\S+|\s+", PROBE)))
+        # a plain text goes the quick way, the same with odd white space the slower one
+        self.by_word = all(b"".join(self._look_up([units(t)])) == self._ids([t])[0] for t in (PROBE, " ".join(PROBE.split()), PROBE.strip().replace("  ", " ")))
+
+    def _has_tail(self, word: str) -> bool:
+        """Whether the word ends in a letter and one comma or full stop, which is a piece of its own."""
+        return len(word) > 2 and word[0] not in "\n\0" and word[-1] in self.tails and word[-2].isalpha()
 
     def _ids(self, texts: Iterable[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words; a comma or full stop after a letter is a piece of its own."""
-        stems = {w[:-1] if len(w) > 2 and w[-1] in self.tails and w[-2].isalpha() else w for w in new} - self.cache.keys()
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words; those that differ in such a tail only are encoded once."""
+        stems = {w[:-1] if self._has_tail(w) else w for w in new}
         batch, size = [], 0
-        for w in stems:
+        for w in filterfalse(self.cache.__contains__, stems):
             batch.append(w)
             size += len(w)
             if size > BATCH_BYTES:
-                self.cache.update(zip(batch, self._ids(batch)))
+                self.cache.update(zip(batch, self._ids(map(spelled, batch))))
                 batch, size = [], 0
-        self.cache.update(zip(batch, self._ids(batch)))
-        for w in new - self.cache.keys():
+        self.cache.update(zip(batch, self._ids(map(spelled, batch))))
+        for w in filterfalse(self.cache.__contains__, new):
             self.cache[w] = self.cache[w[:-1]] + self.tails[w[-1]]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -73,10 +101,11 @@ class Encoder:
         return out + self._look_up(held)
 
     def _look_up(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.cache) > WORDS:
-            self.cache.clear()
-        if new := set().union(*texts) - self.cache.keys():
-            self._learn(new)
+        if len(self.cache) > WORDS // 2:
+            self.cache, self.older = {}, self.cache
+        if new := list(filterfalse(self.cache.__contains__, set().union(*texts))):
+            self.cache.update((w, self.older[w]) for w in filter(self.older.__contains__, new))
+            self._learn(list(filterfalse(self.cache.__contains__, new)))
         return [b"".join(map(self.cache.__getitem__, t)) for t in texts]
 
 

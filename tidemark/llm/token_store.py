@@ -1,6 +1,6 @@
 """Token ids on disk: ORC files in document order.
 
-ORC stores the ids run-length encoded in stripes. Its row indexes and the Bloom filters
+ORC stores the ids run-length encoded in stripes; compressing those again costs more than it saves. Its row indexes and the Bloom filters
 on the document id let a reader skip stripes, and the stripes are read in parallel.
 """
 
@@ -46,7 +46,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
     docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, SCHEMA) \
         .write.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01") \
-        .option("compression", "zstd").orc(path)
+        .option("compression", "none").orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
