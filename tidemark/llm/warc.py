@@ -10,6 +10,7 @@ text writer, so its commit protocol covers lost executors and any file system.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 from collections.abc import Iterator
 
@@ -144,7 +145,7 @@ class WarcReader(DataSourceReader):
         rows, held = [], 0
         for path in part.paths:
             with store.open_input_stream(path, compression=None, buffer_size=1 << 20) as raw:
-                for row in records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, self.wanted, "payload" in names):
+                for row in records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw), self.wanted, "payload" in names):
                     rows.append(row)
                     held += 200 + len(row.get("payload") or b"")
                     if held > BATCH_BYTES:
