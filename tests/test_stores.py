@@ -3,8 +3,13 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 import oracle
 from tidemark.plans import health, loads, quality, refresh
+from tidemark.sources import sinks
+from tidemark.sources.tables import SCHEMAS
+from tidemark.streaming import jobs, stores
 
 
 def test_load_rerun_replaces(spark, data_root, scratch_dir):
@@ -43,18 +48,67 @@ def test_daily_totals_upsert_is_idempotent(spark, data_root, scratch_dir):
 def test_refresh_in_steps_with_a_restart_equals_one_run(spark, data_root, scratch_dir):
     root = os.path.join(data_root, "sf0.001")
     state = os.path.join(scratch_dir, "refresh")
-    steps = [dt.datetime(2016, 1, 1), dt.datetime(2020, 6, 1), dt.datetime(2020, 6, 1),
-             dt.datetime(2024, 1, 1), None]
+    steps = [dt.datetime(2016, 1, 1), dt.datetime(2020, 6, 1), dt.datetime(2020, 6, 1), None]
+    marks = []
     for i, upto in enumerate(steps):
         if i == 2:
-            # A run stopped after storing its rows: the mark stays, the rerun replaces them.
-            mark = refresh.high_water(spark, state)
-            assert mark == dt.datetime(2020, 6, 1)
-            progress = spark.createDataFrame([(dt.datetime(2016, 1, 1),)], "high_water timestamp")
-            progress.write.mode("overwrite").parquet(f"{state}/progress")
+            # A run stopped after storing its rows: the marks stay, the rerun replaces the rows.
+            sinks.replace_table(spark.createDataFrame(list(marks[0].items()), "table string, high_water timestamp"), f"{state}/progress")
         out = refresh.refresh_health_score(spark, root, state, upto=upto)
+        marks.append(refresh.high_water(spark, state))
+    assert marks[2] == marks[1]
+    assert spark.read.parquet(f"{state}/product_sales").count() == spark.read.parquet(f"{root}/product_sales.parquet").count()
     got = out.toPandas()
     want = health.supermarket_health(spark, root).toPandas()
     cols = ["saledate", "supermarket_health_score", "marketvalue", "rsi"]
     assert got["supermarket_health_score"].notna().sum() > 100
     assert not oracle.mismatches(got, want, cols)
+
+
+def test_refresh_keeps_rows_of_a_feed_that_lags(spark, data_root, scratch_dir):
+    root, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "refresh")
+    sales, totals = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("product_sales", "market_summary"))
+    totals.write.parquet(f"{root}/market_summary.parquet")
+    for late in ("ingested_at < '2019-01-01'", "ingested_at >= '2019-01-01'"):
+        sales.where(late).write.mode("append").parquet(f"{root}/product_sales.parquet")
+        refresh.refresh_health_score(spark, root, state)
+    assert spark.read.parquet(f"{state}/product_sales").count() == sales.count()
+
+
+def test_stored_tables_are_found_on_other_file_systems(spark, data_root, scratch_dir):
+    # the session's own mount table gives the scratch folder a path that only Spark can open
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.stored.link./t", f"file://{scratch_dir}")
+    target = "viewfs://stored/t/teams"
+    assert not sinks.table_exists(spark, target) and sinks.current_table(spark, target) is None
+    first = spark.createDataFrame([(1, "Old", None, None, dt.datetime(2020, 1, 1)), (2, "Two", None, None, dt.datetime(2020, 1, 1))], SCHEMAS["football_teams"])
+    second = spark.createDataFrame([(1, "New", None, None, dt.datetime(2021, 1, 1))], SCHEMAS["football_teams"])
+    for name, rows in (("a", first), ("b", second), ("b", None)):
+        if rows is not None:
+            rows.write.parquet(f"{scratch_dir}/{name}/football_teams.parquet")
+        current = loads.upsert_teams(spark, f"{scratch_dir}/{name}", target)
+        history = loads.merge_history(spark, f"{scratch_dir}/{name}", "viewfs://stored/t/history")
+    assert {r.team_id: r.team_name for r in spark.read.parquet(current).collect()} == {1: "New", 2: "Two"}
+    assert sorted((r.team_id, r.team_name, r.valid_to, r.is_current) for r in history.collect()) == [
+        (1, "New", None, True), (1, "Old", dt.datetime(2021, 1, 1), False), (2, "Two", None, True)]
+
+
+def test_totals_of_a_batch_that_was_stopped_after_storing_its_lines(spark, data_root, scratch_dir):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/product_sales.parquet")
+    rows.write.parquet(f"{scratch_dir}/source")
+    lines = quality.countable_lines(rows).withColumn("month", F.date_format("saledate", "yyyy-MM"))
+    stores.append_new(spark, lines, f"{scratch_dir}/out/lines", ["line_id"], "month")
+    jobs.run_to_end(jobs.start_detail_totals(spark, f"{scratch_dir}/source", f"{scratch_dir}/out"))
+    got = jobs.detail_totals_table(spark, f"{scratch_dir}/out").toPandas()
+    want = quality.daily_detail_totals(spark, f"{data_root}/sf0.001").toPandas()
+    assert not oracle.mismatches(got, want, list(want.columns))
+
+
+def test_load_times_keep_their_microseconds(spark, scratch_dir):
+    day = dt.date(2020, 1, 1)
+    loaded = [dt.datetime(2020, 1, 2, 0, 0, 0, 123001), dt.datetime(2020, 1, 2, 0, 0, 0, 123002)]
+    spark.createDataFrame([(day, 1.0, loaded[0]), (day, 2.0, loaded[1])], SCHEMAS["market_summary"]).write.parquet(f"{scratch_dir}/summary")
+    spark.createDataFrame([], SCHEMAS["product_sales"]).write.parquet(f"{scratch_dir}/detail")
+    jobs.run_to_end(jobs.start_health_score(spark, f"{scratch_dir}/detail", f"{scratch_dir}/summary", f"{scratch_dir}/out"))
+    assert sorted(r.ingested_at for r in spark.read.parquet(f"{scratch_dir}/out/summary").collect()) == loaded
+    assert [r.marketvalue for r in jobs.scores_table(spark, f"{scratch_dir}/out").collect()] == [2.0]

@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+TIE = 1e-12
+# Money is summed as decimals, so a total does not depend on the order of its rows.
+EXACT = "decimal(28,10)"
 
 
 def col(c: str | Column) -> Column:
@@ -25,8 +28,12 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def above_baseline(value: str | Column, baseline: str | Column) -> Column:
-    """Strictly above the baseline; NULL where there is no baseline."""
-    return col(value) > col(baseline)
+    """Strictly above the baseline; NULL where there is no baseline.
+
+    A value within ``TIE`` of its baseline, as a fraction, equals it: the mean of equal
+    numbers may differ from them in the last bits.
+    """
+    return col(value) - col(baseline) > F.abs(col(baseline)) * F.lit(TIE)
 
 
 def direction_flag(change: str | Column) -> Column:
@@ -57,10 +64,6 @@ def relative_deviation(a: str | Column, base: str | Column) -> Column:
     return safe_ratio(a, base) - F.lit(1.0)
 
 
-def net_difference(a: str | Column, b: str | Column) -> Column:
-    return col(a) - col(b)
-
-
 def round_half_even(x: str | Column) -> Column:
     """Nearest integer, exact halves to even, as a double."""
     return F.rint(col(x))
@@ -84,9 +87,14 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def strip(s: str | Column) -> Column:
+    """A text without white space of any kind at either end."""
+    return F.regexp_replace(col(s), r"(?U)^\s+|\s+$", "")
+
+
 def fold_label(s: str | Column) -> Column:
     """A label compared without case or outer spaces; empty labels become NULL."""
-    folded = F.lower(F.trim(col(s)))
+    folded = F.lower(strip(s))
     return F.when(folded == "", F.lit(None)).otherwise(folded)
 
 

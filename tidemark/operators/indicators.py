@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence as Seq
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,17 +39,6 @@ class Windows:
 
 DEFAULT_WINDOWS = Windows()
 
-# Money is compared exactly in millionths of a unit: a value with up to six
-# decimal places keeps its value, and sums of such longs are exact and fast
-# (decimal sums wider than 18 digits fall back to slow arbitrary precision).
-MONEY_SCALE = 1_000_000
-
-
-def fixed_point(value) -> "F.Column":
-    """A money value as a whole number of millionths."""
-    return F.round(value * F.lit(float(MONEY_SCALE))).cast("long")
-
-
 @dataclass(frozen=True)
 class Panel:
     """Roles of the columns of a detail table.
@@ -98,14 +87,10 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
     v = F.col(panel.value)
     halo = max(baseline or 0, extreme or 0, 1 if change else 0)
 
-    exact = fixed_point(v)
-
     def build(w):
         cols = {}
-        if baseline and mean:
-            cols["prior_mean"] = S.full_prior(F.avg, v, w, baseline)
         if baseline:
-            cols["_prior_sum"] = S.full_prior(F.sum, exact, w, baseline)
+            cols["prior_mean"] = S.full_prior(F.avg, v, w, baseline)
         if extreme:
             cols["prior_max"] = S.full_prior(F.max, v, w, extreme)
             cols["prior_min"] = S.full_prior(F.min, v, w, extreme)
@@ -115,10 +100,8 @@ def entity_rows(used: DataFrame, panel: Panel, baseline: int | None = None,
 
     rows = S.sequence_windows(used, seq, halo, build)
     if baseline:
-        # Compare value * n with the exact fixed-point sum, so a value equal to its
-        # baseline is never "above" because of rounding in the mean.
-        rows = (rows.withColumn("above", E.above_baseline(exact * F.lit(baseline), "_prior_sum"))
-                    .drop("_prior_sum"))
+        rows = rows.withColumn("above", E.above_baseline(v, "prior_mean"))
+        rows = rows if mean else rows.drop("prior_mean")
     if change:
         rows = rows.withColumn("direction", E.direction_flag("change"))
     return rows
@@ -210,7 +193,3 @@ def restrict_dates(df: DataFrame, date: str, since) -> DataFrame:
     if since is None:
         return df
     return df.where(F.col(date) >= F.lit(since).cast("date"))
-
-
-def by_date_window(keys: Seq[str], date: str):
-    return Window.partitionBy(*keys).orderBy(date) if keys else Window.orderBy(date)

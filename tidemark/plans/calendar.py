@@ -62,7 +62,7 @@ def _full_mean(x: str, keys, n_days: int) -> Column:
 def calendar_uptrend(used: DataFrame, panel: I.Panel, days: int) -> DataFrame:
     """Per date: row_count, rows with a baseline, uptrend and ratio_uptrend."""
     keys = [panel.entity]
-    money = I.fixed_point(F.col(panel.value))
+    money = F.col(panel.value)
     day = F.unix_date(F.col(panel.date))
     per_day = (used.groupBy(panel.entity, panel.date)
                    .agg(F.sum(money).alias("_sum"), F.count(F.lit(1)).alias("_n"))
@@ -75,7 +75,7 @@ def calendar_uptrend(used: DataFrame, panel: I.Panel, days: int) -> DataFrame:
         F.when(F.col(DAY) - first >= days, F.sum("_n").over(before)).alias("_bn"))
     rows = used.join(base, [panel.entity, panel.date], "left")
     has = F.col("_bn") > 0
-    above = F.when(has, money * F.col("_bn") > F.col("_bsum"))
+    above = F.when(has, E.above_baseline(money, F.col("_bsum") / F.col("_bn")))
     return (rows.groupBy(panel.date)
                 .agg(F.count(F.lit(1)).alias("row_count"),
                      F.count(above).alias("rows_with_baseline"),

@@ -167,7 +167,7 @@ def unknown_team_references(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_team_ids(spark: SparkSession, root: str) -> DataFrame:
     """Team ids registered more than once, and whether their names differ beyond case and spaces."""
     teams = read_table(spark, root, "football_teams")
-    folded = F.lower(F.trim(F.col("team_name")))
+    folded = F.lower(E.strip("team_name"))
     return (teams.groupBy("team_id")
                  .agg(F.count(F.lit(1)).alias("row_count"),
                       F.countDistinct("team_name").alias("name_variants"),

@@ -283,7 +283,7 @@ def store_health_score(spark: SparkSession, root: str, since=DEFAULT_SINCE,
     used = I.used_rows(detail.select("store_code", "productid", "saledate", "revenue", "line_id"),
                        panel)
     totals = (used.groupBy("store_code", "saledate")
-                  .agg(F.sum(F.col("revenue").cast("decimal(18,2)")).cast("double").alias("total")))
+                  .agg(F.sum(F.col("revenue").cast(E.EXACT)).cast("double").alias("total")))
     totals = I.restrict_dates(totals, "saledate", since)
     comp = score_components(detail, totals, preset, layout=layout, series_keys=keys)
     return (comp.select("store_code", "saledate", F.col("score").alias("health_score"), "total",

@@ -9,7 +9,7 @@ Validation is a projection, so it runs inside the scan's compiled stage.
 Collapsing copies is one aggregate keyed by the line id with map-side
 combine; a line id has only a handful of copies, so no key is hot.
 
-``write_load`` stores both outputs: valid rows partitioned by date,
+``write_load`` stores both outputs: valid rows partitioned by month,
 quarantined rows beside them. A rerun overwrites, it never appends twice.
 """
 
@@ -136,40 +136,49 @@ def quarantine_summary(df: DataFrame, rules: LoadRules) -> DataFrame:
 
 
 def write_load(spark: SparkSession, root: str, rules: LoadRules, target: str) -> dict[str, str]:
-    """Store valid rows (partitioned by date) and quarantined rows under ``target``.
+    """Store valid rows (partitioned by month) and quarantined rows under ``target``.
 
     Both tables are replaced as a whole, so a rerun gives the same tables.
     """
     raw = read_table(spark, root, rules.table)
     valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
-    sinks.overwrite_table(valid_rows(raw, rules), valid_path, [rules.date])
+    # one task a month (or several, if it is large) writes that month's file
+    month = F.date_format(rules.date, "yyyy-MM")
+    valid = valid_rows(raw, rules).withColumn("month", month).hint("rebalance", "month")
+    sinks.overwrite_table(valid, valid_path, ["month"])
     sinks.overwrite_table(quarantine_rows(raw, rules), bad_path)
     return {"valid": valid_path, "quarantine": bad_path}
 
 
+def loaded(spark: SparkSession, root: str, rules: LoadRules) -> DataFrame:
+    """Run the load into a new folder of the shared storage and read the valid rows back."""
+    paths = write_load(spark, root, rules, sinks.run_folder(spark, f"load-{rules.table}"))
+    return spark.read.parquet(paths["valid"]).select(*rules.columns)
+
+
 def load_patient_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Valid staged treatments, each treatment line once."""
-    return valid_rows(read_table(spark, root, "patient_treatment"), PATIENT_TREATMENT)
+    return loaded(spark, root, PATIENT_TREATMENT)
 
 
 def load_treatment_fact(spark: SparkSession, root: str) -> DataFrame:
     """Valid fact treatments (the line key never repeats)."""
-    return valid_rows(read_table(spark, root, "treatment_fact"), TREATMENT_FACT)
+    return loaded(spark, root, TREATMENT_FACT)
 
 
 def load_dish_sales(spark: SparkSession, root: str) -> DataFrame:
     """Valid restaurant sale lines, each line once."""
-    return valid_rows(read_table(spark, root, "dish_sales"), DISH_SALES)
+    return loaded(spark, root, DISH_SALES)
 
 
 def load_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Valid supermarket sale lines, each line once; product codes keep their spaces."""
-    return valid_rows(read_table(spark, root, "product_sales"), PRODUCT_SALES)
+    return loaded(spark, root, PRODUCT_SALES)
 
 
 def load_football_matches(spark: SparkSession, root: str) -> DataFrame:
     """Valid match results, each match once, all dates."""
-    return valid_rows(read_table(spark, root, "football_matches"), FOOTBALL_MATCHES)
+    return loaded(spark, root, FOOTBALL_MATCHES)
 
 
 def quarantine_product_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +206,8 @@ def current_teams(teams: DataFrame) -> DataFrame:
 
 def load_football_teams(spark: SparkSession, root: str) -> DataFrame:
     """The current team dimension, one row per team id."""
-    return current_teams(read_table(spark, root, "football_teams")).orderBy("team_id")
+    target = sinks.run_folder(spark, "football-teams")
+    return spark.read.parquet(upsert_teams(spark, root, target)).orderBy("team_id")
 
 
 def upsert_teams(spark: SparkSession, root: str, target: str) -> str:
@@ -205,18 +215,15 @@ def upsert_teams(spark: SparkSession, root: str, target: str) -> str:
 
     Every distinct registration is kept (``target/registrations``); the current
     dimension (``target/current``) is rebuilt from them, so a later
-    registration replaces an earlier one and a rerun changes nothing.
+    registration replaces an earlier one and a rerun changes nothing. Returns the
+    folder of the current dimension.
     """
     regs_path, current_path = f"{target}/registrations", f"{target}/current"
     new = read_table(spark, root, "football_teams").select(*TEAM_COLUMNS)
-    if sinks.table_exists(regs_path):
-        stored = spark.read.parquet(regs_path).select(*TEAM_COLUMNS)
-        merged = sinks.stable(stored.unionByName(new).distinct())
-    else:
-        merged = new.distinct()
-    sinks.overwrite_table(merged, regs_path)
-    sinks.overwrite_table(current_teams(spark.read.parquet(regs_path)), current_path)
-    return current_path
+    stored = sinks.current_table(spark, regs_path)
+    merged = new if stored is None else stored.select(*TEAM_COLUMNS).unionByName(new)
+    registrations = sinks.replace_table(merged.distinct(), regs_path)
+    return sinks.replace_table(current_teams(spark.read.parquet(registrations)), current_path)
 
 
 def registration_history(teams: DataFrame) -> DataFrame:
@@ -228,10 +235,22 @@ def registration_history(teams: DataFrame) -> DataFrame:
                     .withColumn("is_current", F.col("valid_to").isNull()))
 
 
-def team_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+def merge_history(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Merge the registrations under ``root`` into the stored history at ``target``.
+
+    A later registration closes the interval before it; a rerun changes nothing.
+    """
+    new = read_table(spark, root, "football_teams").select(*TEAM_COLUMNS)
+    stored = sinks.current_table(spark, target)
+    if stored is not None:
+        new = new.unionByName(stored.withColumnRenamed("valid_from", "updated_at").select(*TEAM_COLUMNS))
+    return spark.read.parquet(sinks.replace_table(registration_history(new), target))
+
+
+def team_dimension_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Each team's registrations as validity intervals, the newest one current."""
-    return registration_history(read_table(spark, root, "football_teams")).orderBy(
-        "team_id", "valid_from")
+    target = target or sinks.run_folder(spark, "team-history")
+    return merge_history(spark, root, target).orderBy("team_id", "valid_from")
 
 
 # The same queries stated in plain SQL (DuckDB dialect) over the raw tables,

@@ -73,10 +73,10 @@ def countable_lines(df: DataFrame) -> DataFrame:
 
 
 def detail_totals_of(lines: DataFrame) -> DataFrame:
-    """Per date: distinct lines, revenue summed exactly in cents, distinct products."""
+    """Per date: distinct lines, the exact sum of revenue in cents, distinct products."""
     return lines.groupBy("saledate").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("revenue").cast(CENTS)).cast(CENTS).alias("revenue"),
+        F.sum(F.col("revenue").cast(E.EXACT)).cast(CENTS).alias("revenue"),
         F.countDistinct("productid").alias("products"))
 
 
@@ -96,7 +96,8 @@ def latest_totals_of(summary: DataFrame) -> DataFrame:
 
 def latest_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """The current daily market totals, a restated total replacing the earlier one."""
-    return latest_totals_of(read_table(spark, root, "market_summary")).orderBy("saledate")
+    target = sinks.run_folder(spark, "daily-totals")
+    return spark.read.parquet(upsert_daily_totals(spark, root, target)).orderBy("saledate")
 
 
 def upsert_daily_totals(spark: SparkSession, root: str, target: str) -> str:
@@ -104,19 +105,16 @@ def upsert_daily_totals(spark: SparkSession, root: str, target: str) -> str:
 
     The distinct loads are the table of record (``target/loads``); the current
     table (``target/current``) is rebuilt from them, so a later load replaces an
-    earlier one and a rerun on the same input changes nothing.
+    earlier one and a rerun on the same input changes nothing. Returns the folder of
+    the current table.
     """
     loads_path, current_path = f"{target}/loads", f"{target}/current"
     cols = ["saledate", "marketvalue", "ingested_at"]
     new = read_table(spark, root, "market_summary").select(*cols)
-    if sinks.table_exists(loads_path):
-        merged = sinks.stable(spark.read.parquet(loads_path).select(*cols)
-                              .unionByName(new).distinct())
-    else:
-        merged = new.distinct()
-    sinks.overwrite_table(merged, loads_path)
-    sinks.overwrite_table(latest_totals_of(spark.read.parquet(loads_path)), current_path)
-    return current_path
+    stored = sinks.current_table(spark, loads_path)
+    merged = new if stored is None else stored.select(*cols).unionByName(new)
+    loads = sinks.replace_table(merged.distinct(), loads_path)
+    return sinks.replace_table(latest_totals_of(spark.read.parquet(loads)), current_path)
 
 
 def summary_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +197,7 @@ lines AS (
     WHERE saledate IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue)
 ),
 detail AS (
-    SELECT saledate, count(*) AS lines, sum(revenue::DECIMAL(18,2))::DECIMAL(18,2) AS revenue,
+    SELECT saledate, count(*) AS lines, sum(revenue::DECIMAL(28,10))::DECIMAL(18,2) AS revenue,
            count(DISTINCT productid) AS products
     FROM lines GROUP BY saledate
 )"""

@@ -3,9 +3,10 @@
 Each run takes the detail and daily-total rows loaded since the previous run
 (by load time, up to the latest load seen when the run starts), stores them
 beside the rows of earlier runs, revises the score table and only then
-records the new high-water mark. A run stopped part way leaves the mark where
-it was; the rerun replaces the stopped run's stored rows (they are keyed by
-the mark they started from), so nothing is lost or doubled.
+records the new high-water marks. Each table has its own mark, as one feed may lag
+behind the other. A run stopped part way leaves the marks where they were; the
+rerun replaces the stopped run's stored rows (they are keyed by the mark they
+started from), so nothing is lost or doubled.
 
 A late row can change every later date through the rolling windows, so the
 score is recomputed from all stored rows and upserted: rows whose values did
@@ -26,17 +27,27 @@ from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import jobs, stores
 
 
-def high_water(spark: SparkSession, state: str):
-    """The load instant up to which rows have been taken, or None before the first run."""
-    stored = stores.read_or_none(spark, f"{state}/progress")
-    if stored is None:
-        return None
-    return stored.select(F.max("high_water")).first()[0]
+def high_water(spark: SparkSession, state: str) -> dict[str, datetime]:
+    """Per table, the load instant up to which its rows have been taken; none before the first run."""
+    stored = sinks.current_table(spark, f"{state}/progress")
+    return {} if stored is None else {r.table: r.high_water for r in stored.collect()}
 
 
-def _since_mark(df: DataFrame, loaded_at: str, mark, upto) -> DataFrame:
-    out = df.where(F.col(loaded_at) <= F.lit(upto))
-    return out if mark is None else out.where(F.col(loaded_at) > F.lit(mark))
+def _store_new(spark: SparkSession, root: str, state: str, table: str, loaded_at: str,
+               mark: datetime | None, upto: datetime | None) -> datetime | None:
+    """Store the table's rows loaded after ``mark``; returns the table's next mark."""
+    rows = read_table(spark, root, table)
+    if mark is not None:
+        rows = rows.where(F.col(loaded_at) > F.lit(mark))
+    if upto is not None:
+        rows = rows.where(F.col(loaded_at) <= F.lit(upto))
+    newest = rows.select(F.max(loaded_at)).first()[0]
+    if newest is None:
+        return mark
+    # Rows loaded while the run goes on are left to the next one.
+    run_key = "start" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
+    stores.put_batch(rows.where(F.col(loaded_at) <= F.lit(newest)), f"{state}/{table}", run_key)
+    return newest
 
 
 def refresh_health_score(spark: SparkSession, root: str, state: str,
@@ -45,29 +56,18 @@ def refresh_health_score(spark: SparkSession, root: str, state: str,
                          run_time: datetime | None = None) -> DataFrame:
     """One refresh run; returns the stored score table.
 
-    ``upto`` caps the load instants taken in this run (default: the latest
-    load present when the run starts).
+    ``upto`` caps the load instants taken in this run (default: the latest load of
+    each table present when the run starts).
     """
-    mark = high_water(spark, state)
-    detail = read_table(spark, root, preset.detail)
-    summary = read_table(spark, root, preset.summary)
-    if upto is None:
-        # Two scalars from map-side aggregates: the newest load of each table.
-        upto = max(v for v in (detail.select(F.max(preset.detail_loaded_at)).first()[0],
-                               summary.select(F.max(preset.loaded_at)).first()[0])
-                   if v is not None)
-    run_key = "start" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
-    stores.put_batch(_since_mark(detail, preset.detail_loaded_at, mark, upto),
-                     f"{state}/detail", run_key)
-    stores.put_batch(_since_mark(summary, preset.loaded_at, mark, upto),
-                     f"{state}/summary", run_key)
+    marks = high_water(spark, state)
+    tables = {preset.detail: preset.detail_loaded_at, preset.summary: preset.loaded_at}
+    for table, loaded_at in tables.items():
+        marks[table] = _store_new(spark, root, state, table, loaded_at, marks.get(table), upto)
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    jobs.refresh_scores(spark,
-                        stores.read_batches(spark, f"{state}/detail", SCHEMAS[preset.detail]),
-                        stores.read_batches(spark, f"{state}/summary", SCHEMAS[preset.summary]),
-                        preset, f"{state}/scores", since, stamp)
-    progress = spark.createDataFrame([(upto,)], "high_water timestamp")
-    sinks.overwrite_table(progress, f"{state}/progress")
+    detail, summary = (stores.read_batches(spark, f"{state}/{t}", SCHEMAS[t]) for t in tables)
+    jobs.refresh_scores(spark, detail, summary, preset, f"{state}/scores", since, stamp)
+    sinks.replace_table(spark.createDataFrame(list(marks.items()), "table string, high_water timestamp"),
+                        f"{state}/progress")
     return jobs.scores_table(spark, state, preset)
 
 

@@ -8,7 +8,6 @@ files and a lost executor never takes a table with it.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,20 +44,47 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
-def table_exists(path: str) -> bool:
-    """True when a table has been written at ``path`` (local or mounted shared folder)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" in path:
-        return False
-    return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-        os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path)))
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """Names under ``path`` on its own file system; none if it does not exist. Other errors are raised."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written at ``path``, on whatever file system that is."""
+    return any(n == "_SUCCESS" or not n.startswith((".", "_")) for n in _listed(spark, path))
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(n for n in _listed(spark, path) if n.startswith("version-"))
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns the version's folder.
+
+    Earlier versions stay as they are, so ``df`` may read the current one, and a stop part way
+    leaves the table as it was. Removing old versions is left to the storage's own rules.
+    """
+    seen = _versions(df.sparkSession, path)
+    folder = f"{path}/version-{int(seen[-1].split('-')[1]) + 1 if seen else 0:010d}"
+    df.write.parquet(folder)
+    return folder
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None before the first."""
+    for version in reversed(_versions(spark, path)):
+        if "_SUCCESS" in _listed(spark, f"{path}/{version}"):
+            return spark.read.parquet(f"{path}/{version}")
+    return None
 
 
 def stable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
 
-    Used before a job overwrites a table that ``df`` was read from.
+    Used before a job adds to a table that ``df`` was read from.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

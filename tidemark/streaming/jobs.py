@@ -11,7 +11,7 @@ results that depend on them.
   products; only the dates touched by a batch are recomputed, from the stored
   distinct lines of those dates.
 * ``start_product_load`` validates sale lines, stores each valid line once
-  (partitioned by date) and quarantines invalid rows.
+  (partitioned by month) and quarantines invalid rows.
 * ``start_team_form`` keeps team form; a batch recomputes only the teams in
   the hash buckets its matches touch.
 * ``start_health_score`` keeps the daily health score of a domain.
@@ -60,15 +60,15 @@ def start_detail_totals(spark: SparkSession, source: str, target: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = quality.countable_lines(batch).withColumn("month", _month("saledate"))
-        new = stores.append_new(spark, fresh, lines_path, ["line_id"], "month")
-        months = new.select("month").distinct()
-        if months.isEmpty():
+        stores.append_new(spark, fresh, lines_path, ["line_id"], "month")
+        # All months of the batch, not of its new lines only: a batch that was stopped after
+        # storing its lines has none left on its second try, but its totals are still to come.
+        months = [r[0] for r in fresh.select("month").distinct().collect()]
+        if not months:
             return
-        stored = spark.read.parquet(lines_path)
-        # The touched months are bounded by the calendar of one batch.
-        redo = stored.join(F.broadcast(months), "month", "left_semi")
+        redo = spark.read.parquet(lines_path).where(F.col("month").isin(months))
         totals = quality.detail_totals_of(redo).withColumn("month", _month("saledate"))
-        sinks.overwrite_partitions(totals.repartition("month"), totals_path, ["month"])
+        sinks.overwrite_partitions(totals.hint("rebalance", "month"), totals_path, ["month"])
 
     stream = read_stream(spark, source, "product_sales", files_per_batch)
     return _start(stream, handle, f"{target}/_checkpoint", available_now)
@@ -84,8 +84,8 @@ def start_product_load(spark: SparkSession, source: str, target: str,
     valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = loads.valid_rows(batch, rules)
-        stores.append_new(spark, valid, valid_path, ["line_id"], "saledate")
+        valid = loads.valid_rows(batch, rules).withColumn("month", _month("saledate"))
+        stores.append_new(spark, valid, valid_path, ["line_id"], "month")
         stores.put_batch(loads.quarantine_rows(batch, rules), bad_path, batch_id)
 
     stream = read_stream(spark, source, "product_sales", files_per_batch)
@@ -164,17 +164,15 @@ def start_health_score(spark: SparkSession, detail_source: str, summary_source:
     dcols = [f.name for f in SCHEMAS[preset.detail].fields]
     scols = [f.name for f in SCHEMAS[preset.summary].fields]
 
-    def tagged(df: DataFrame, kind: str, cols: list[str]) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*cols)).alias("row"))
-
-    stream = tagged(read_stream(spark, detail_source, preset.detail, files_per_batch), "detail", dcols).unionByName(
-        tagged(read_stream(spark, summary_source, preset.summary, files_per_batch), "summary", scols))
+    details = read_stream(spark, detail_source, preset.detail, files_per_batch).select(
+        F.struct(*dcols).alias("detail"), F.lit(None).cast(SCHEMAS[preset.summary]).alias("summary"))
+    totals = read_stream(spark, summary_source, preset.summary, files_per_batch).select(
+        F.lit(None).cast(SCHEMAS[preset.detail]).alias("detail"), F.struct(*scols).alias("summary"))
+    stream = details.unionByName(totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for kind, path, table in (("detail", detail_path, preset.detail),
-                                  ("summary", summary_path, preset.summary)):
-            rows = (batch.where(F.col("kind") == kind)
-                         .select(F.from_json("row", SCHEMAS[table]).alias("r")).select("r.*"))
+        for kind, path in (("detail", detail_path), ("summary", summary_path)):
+            rows = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
             stores.put_batch(rows, path, batch_id)
         detail = stores.read_batches(spark, detail_path, SCHEMAS[preset.detail])
         summary = stores.read_batches(spark, summary_path, SCHEMAS[preset.summary])
@@ -185,7 +183,7 @@ def start_health_score(spark: SparkSession, detail_source: str, summary_source:
 
 def scores_table(spark: SparkSession, target: str,
                  preset: health.HealthPreset = health.SUPERMARKET) -> DataFrame:
-    return spark.read.parquet(f"{target}/scores").select(*preset.columns).orderBy(
+    return sinks.current_table(spark, f"{target}/scores").select(*preset.columns).orderBy(
         preset.summary_date)
 
 

@@ -7,7 +7,7 @@ Every write here can be repeated without doubling rows:
 * ``append_new`` appends only rows whose key is not stored yet; the anti-join
   is confined to the dates the batch touches, so it reads only the stored
   partitions of those dates.
-* ``upsert_scores`` replaces a keyed result table, keeping the stamp of rows
+* ``upsert_scores`` writes the next version of a keyed result table, keeping the stamp of rows
   whose values did not change.
 """
 
@@ -24,7 +24,7 @@ BATCH = "batch"
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if sinks.table_exists(path) else None
+    return spark.read.parquet(path) if sinks.table_exists(spark, path) else None
 
 
 def put_batch(df: DataFrame, path: str, batch_id) -> None:
@@ -51,13 +51,14 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Seq[str],
     if stored is None:
         new = df
     else:
-        touched = df.select(partition_by).distinct()
-        # The touched values are bounded by the calendar of one batch.
-        candidates = stored.join(F.broadcast(touched), partition_by, "left_semi")
+        # Listed values prune the stored folders; the calendar bounds their number.
+        touched = [r[0] for r in df.select(partition_by).distinct().collect()]
+        candidates = stored.where(F.col(partition_by).isin(touched))
         new = df.join(candidates.select(*keys), list(keys), "left_anti")
     # Materialised first: once appended, the rows would no longer be new.
     new = sinks.stable(new)
-    (new.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path))
+    # One task writes a partition's file, or several where it is large.
+    new.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
     return new
 
 
@@ -68,7 +69,7 @@ def upsert_scores(spark: SparkSession, fresh: DataFrame, path: str, key: str,
     A row whose ``values`` equal the stored ones keeps its stamp; changed and
     new rows get ``stamp``; keys no longer in ``fresh`` are removed.
     """
-    stored = read_or_none(spark, path)
+    stored = sinks.current_table(spark, path)
     if stored is None:
         out = fresh.withColumn(stamp_col, stamp)
     else:
@@ -82,5 +83,4 @@ def upsert_scores(spark: SparkSession, fresh: DataFrame, path: str, key: str,
                     .withColumn(stamp_col, F.when(same & F.col("_old_stamp").isNotNull(),
                                                   F.col("_old_stamp")).otherwise(stamp))
                     .drop(*[f"_old_{v}" for v in values], "_old_stamp"))
-        out = sinks.stable(out)
-    sinks.overwrite_table(out, path)
+    sinks.replace_table(out, path)
