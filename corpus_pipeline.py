@@ -18,8 +18,9 @@ from tidemark.sources.sinks import run_folder
 
 def fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier finds fit for training."""
-    judged = quality_classifier.score_quality(docs, read(spark, sf_dir, "labels"), carry=tuple(docs.columns))
-    return judged.where("kept").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row"))
+    judged = quality_classifier.score_quality(rows, read(spark, sf_dir, "labels"), carry=("row",))
+    return judged.where("kept").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
