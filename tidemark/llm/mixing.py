@@ -10,6 +10,9 @@ A shard's counts per source are thus a multinomial draw, made source by source w
 the totals held at their targets: free draws would stray from the targets and could
 take a block more often than allowed. Everything is built from DataFrame operations;
 the draws are hashes, so reruns agree.
+
+Slots are generated from a few rows, so Spark takes them for a small table that could be
+broadcast. The joins with them ask for a merge join, as their number grows with the text.
 """
 
 from __future__ import annotations
@@ -114,7 +117,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 def words_taken(pieces: DataFrame, slots: DataFrame) -> DataFrame:
     """For each document: id, size, source_size, target and the words that the mix takes of it."""
     uses = slots.groupBy("source_key", "block").agg(F.count("*").alias("uses"))
-    return pieces.join(uses, ["source_key", "block"], "left") \
+    return pieces.join(uses.hint("merge"), ["source_key", "block"], "left") \
         .groupBy("id", "source_key", "row", "size", "source_size", "target") \
         .agg(F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("taken")) \
         .select("id", "size", "source_size", "target", "taken")
@@ -129,9 +132,9 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, slots: DataFrame, id_col: st
     """
     key = [F.coalesce(F.col("id"), F.lit(0)).alias("_id"), F.col("id").isNull().alias("_no_id"), F.col("digest").alias("_digest")]
     names = ["_id", "_no_id", "_digest"]
-    taken = pieces.where("words > 0").join(slots, ["source_key", "block"]).groupBy(*key).agg(F.collect_list(F.struct("shard", "first", "words")).alias("_pieces"))
+    taken = pieces.where("words > 0").join(slots.hint("merge"), ["source_key", "block"]).groupBy(*key).agg(F.collect_list(F.struct("shard", "first", "words")).alias("_pieces"))
     rows = docs.select("*", F.coalesce(F.col(id_col), F.lit(0)).alias("_id"), F.col(id_col).isNull().alias("_no_id"), F.xxhash64(text_col).alias("_digest"))
-    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*names).orderBy(*names))).where("_copy = 1").join(taken, names)
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*names).orderBy(*names))).where("_copy = 1").join(taken.hint("merge"), names)
     unit = F.regexp_extract_all(F.col(text_col), F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), 1)
     cut = F.transform("_pieces", lambda p: F.struct(p["shard"].alias("shard"), F.array_join(F.slice("_units", (p["first"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
     rows = rows.withColumn("_units", unit).withColumn("_piece", F.explode(cut))
