@@ -52,6 +52,7 @@ CASES = {
     "hot_entities": (quality.hot_entities, quality.HOT_ENTITIES_SQL),
     "repeated_deliveries": (quality.repeated_deliveries, quality.REPEATED_DELIVERIES_SQL),
     "daily_detail_totals": (quality.daily_detail_totals, quality.DAILY_DETAIL_TOTALS_SQL),
+    "entity_volume_profile": (quality.entity_volume_profile, quality.ENTITY_VOLUME_PROFILE_SQL),
     "latest_daily_totals": (quality.latest_daily_totals, quality.LATEST_DAILY_TOTALS_SQL),
     "summary_detail_reconciliation": (quality.summary_detail_reconciliation,
                                       quality.SUMMARY_DETAIL_RECONCILIATION_SQL),

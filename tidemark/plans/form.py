@@ -86,6 +86,23 @@ def team_form(spark: SparkSession, root: str, since=DEFAULT_SINCE,
                         read_table(spark, root, "football_teams"), since, load_time, layout)
 
 
+def team_form_by_season(spark: SparkSession, root: str, since=DEFAULT_SINCE,
+                        layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Recent form and running goal difference that restart each season, beside those that never do."""
+    matches = read_table(spark, root, "football_matches")
+    rows = form_rows(match_sides_of(matches, since, carry=("season",)), layout=layout)
+    # Rows without a team are kept apart by match, so they never gather in one task.
+    apart = F.when(F.col("team").isNull(), F.col("match_id"))
+    season = Window.partitionBy("team", "season", apart).orderBy(S.POSITION)
+    before = season.rowsBetween(-FORM_WINDOW, -1)
+    so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.col("team").isNotNull()
+    return rows.select(
+        "match_id", "match_date", "season", "side", "team", "goals", "conceded", "avg_goals_5", "cum_goal_diff",
+        F.when(known & (F.count("goals").over(before) == FORM_WINDOW), F.avg("goals").over(before)).alias("season_avg_goals_5"),
+        F.when(known & F.col("goal_diff").isNotNull(), F.sum("goal_diff").over(so_far)).alias("season_cum_goal_diff"))
+
+
 def match_sides(spark: SparkSession, root: str, since=DEFAULT_SINCE) -> DataFrame:
     """One row per side of each match from ``since`` on."""
     sides = match_sides_of(read_table(spark, root, "football_matches"), since)

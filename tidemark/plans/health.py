@@ -268,27 +268,41 @@ def health_scores_all_domains(spark: SparkSession, root: str, since=DEFAULT_SINC
     return out.withColumn("created_at", stamp).orderBy("domain", "day")
 
 
+def scores_within(detail: DataFrame, key: str, preset: HealthPreset, since=DEFAULT_SINCE,
+                  load_time: datetime | None = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The daily score of every value of ``key`` at once, as if each were scored alone.
+
+    A value's daily total is the exact (decimal) sum of its used rows. All are scored in
+    one plan: windows are partitioned by ``key``. Rows without it are left out.
+    """
+    preset = replace(preset, summary_date=preset.date, total="total")
+    detail = detail.where(F.col(key).isNotNull())
+    used = I.used_rows(detail.select(key, preset.entity, preset.date, preset.value, *preset.tiebreak),
+                       preset.panel(layout, (key,)))
+    totals = (used.groupBy(key, preset.date)
+                  .agg(F.sum(F.col(preset.value).cast(E.EXACT)).cast("double").alias("total")))
+    comp = score_components(detail, I.restrict_dates(totals, preset.date, since), preset,
+                            layout=layout, series_keys=(key,))
+    return (comp.select(key, preset.date, F.col("score").alias("health_score"), "total", "rsi",
+                        E.load_timestamp(load_time).alias("created_at"))
+                .orderBy(key, preset.date))
+
+
 def store_health_score(spark: SparkSession, root: str, since=DEFAULT_SINCE,
                        load_time: datetime | None = None,
                        layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Score and RSI of every store at once, each from its own sale lines.
-
-    A store's daily total is the exact (decimal) sum of its used lines. All
-    stores are scored in one plan: windows are partitioned by store.
-    """
-    preset = replace(SUPERMARKET, summary_date="saledate", total="total")
-    keys = ("store_code",)
-    detail = read_table(spark, root, "product_sales").where(F.col("store_code").isNotNull())
-    panel = preset.panel(layout, keys)
-    used = I.used_rows(detail.select("store_code", "productid", "saledate", "revenue", "line_id"),
-                       panel)
-    totals = (used.groupBy("store_code", "saledate")
-                  .agg(F.sum(F.col("revenue").cast(E.EXACT)).cast("double").alias("total")))
-    totals = I.restrict_dates(totals, "saledate", since)
-    comp = score_components(detail, totals, preset, layout=layout, series_keys=keys)
-    return (comp.select("store_code", "saledate", F.col("score").alias("health_score"), "total",
-                        "rsi", E.load_timestamp(load_time).alias("created_at"))
-                .orderBy("store_code", "saledate"))
+    """Health score per store and date, each store's totals built from its own sale lines."""
+    return scores_within(read_table(spark, root, "product_sales"), "store_code", SUPERMARKET,
+                         since, load_time, layout)
+
+
+def department_health_score(spark: SparkSession, root: str, since=DEFAULT_SINCE,
+                            load_time: datetime | None = None,
+                            layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Health score per hospital department and date; case and outer spaces of its name don't count."""
+    detail = read_table(spark, root, "patient_treatment").withColumn(
+        "department", E.fold_label("department"))
+    return scores_within(detail, "department", HOSPITAL, since, load_time, layout)
 
 
 _SQL_DIR = __import__("pathlib").Path(__file__).parent

@@ -64,6 +64,26 @@ def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
                     .orderBy("saledate"))
 
 
+def entity_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and month, its share of used sale lines and revenue, to tell which products are hot.
+
+    Lines are counted per product and month first; the shares are taken from those counts.
+    """
+    value = E.nan_to_null("revenue")
+    used = read_table(spark, root, "product_sales").where(
+        F.col("productid").isNotNull() & F.col("saledate").isNotNull() & (value > 0))
+    own = used.groupBy("productid", F.trunc("saledate", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("revenue").cast(E.EXACT)).cast("double").alias("revenue"))
+    every = own.groupBy("month").agg(F.sum("lines").alias("_lines"), F.sum("revenue").alias("_revenue"))
+    # One row per calendar month.
+    every = every.withColumn("_to_date", F.sum("_lines").over(Window.orderBy("month")))
+    to_date = F.sum("lines").over(Window.partitionBy("productid").orderBy("month"))
+    return (own.withColumn("lines_to_date", to_date).join(F.broadcast(every), "month")
+               .select("productid", "month", "lines", "revenue", (F.col("lines") / F.col("_lines")).alias("line_share"),
+                       (F.col("revenue") / F.col("_revenue")).alias("revenue_share"), "lines_to_date",
+                       (F.col("lines_to_date") / F.col("_to_date")).alias("share_to_date")))
+
+
 def countable_lines(df: DataFrame) -> DataFrame:
     """Sale lines with a date and a revenue (zero and negative count), each line once."""
     return (df.where(F.col("saledate").isNotNull() & F.col("revenue").isNotNull()
@@ -218,3 +238,14 @@ summary AS (
 SELECT coalesce(s.saledate, d.saledate) AS saledate, s.summary_total,
        d.revenue::DOUBLE AS detail_total, s.summary_total - d.revenue::DOUBLE AS difference
 FROM summary s FULL OUTER JOIN detail d ON s.saledate = d.saledate ORDER BY saledate"""
+
+ENTITY_VOLUME_PROFILE_SQL = """
+WITH own AS (
+    SELECT productid, date_trunc('month', saledate)::DATE AS month, count(*) AS lines, sum(revenue) AS revenue
+    FROM product_sales WHERE productid IS NOT NULL AND saledate IS NOT NULL AND revenue > 0 AND NOT isnan(revenue)
+    GROUP BY ALL),
+every AS (SELECT month, sum(lines) AS n, sum(revenue) AS r, sum(sum(lines)) OVER (ORDER BY month) AS upto FROM own GROUP BY month),
+run AS (SELECT *, sum(lines) OVER (PARTITION BY productid ORDER BY month) AS lines_to_date FROM own)
+SELECT productid, month, lines, revenue, lines / n AS line_share, revenue / r AS revenue_share, lines_to_date,
+       lines_to_date / upto AS share_to_date
+FROM run JOIN every USING (month)"""
