@@ -14,14 +14,18 @@ from array import array
 from collections.abc import Iterable
 from itertools import filterfalse
 
+import numpy as np
+
 #: Words kept at most. When half as many are new, those not met since the last time are forgotten.
 WORDS = 1_000_000
-#: Bytes of new words that are encoded in one call.
+#: Characters of texts whose words are looked up at a time.
 BATCH_BYTES = 1 << 20
 by_rule = re.compile(r"\s*\S+|\s+").findall
 #: White space of more than one character, or at either end of a text.
 PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a\n "
 FIRST = "\0"
+#: Stands between words that are encoded in one call, and how many are: each call costs as much as a few words.
+BETWEEN, TOGETHER = "\x01", 128
 
 
 def odd_space(text: str) -> bool:
@@ -60,30 +64,30 @@ class Encoder:
         self.tokenizer.no_padding()
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.tails = {t: x for t, x in zip(",.", self._ids(",."))}
+        self.between = array("I", self._ids([" " + BETWEEN])[0])
         # a plain text goes the quick way, the same with odd white space the slower one
         self.by_word = all(b"".join(self._look_up([units(t)])) == self._ids([t])[0] for t in (PROBE, " ".join(PROBE.split()), PROBE.strip().replace("  ", " ")))
 
-    def _has_tail(self, word: str) -> bool:
-        """Whether the word ends in a letter and one comma or full stop, which is a piece of its own."""
-        return len(word) > 2 and word[0] not in "\n\0" and word[-1] in self.tails and word[-2].isalpha()
-
     def _ids(self, texts: Iterable[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        """Encode new words; those that differ in such a tail only are encoded once."""
-        stems = {w[:-1] if self._has_tail(w) else w for w in new}
-        batch, size = [], 0
-        for w in filterfalse(self.cache.__contains__, stems):
-            batch.append(w)
-            size += len(w)
-            if size > BATCH_BYTES:
-                self.cache.update(zip(batch, self._ids(map(spelled, batch))))
-                batch, size = [], 0
-        self.cache.update(zip(batch, self._ids(map(spelled, batch))))
-        for w in filterfalse(self.cache.__contains__, new):
-            self.cache[w] = self.cache[w[:-1]] + self.tails[w[-1]]
+        """Encode new words: those after white space many at a time, the others by themselves."""
+        alone = [w for w in new if w[0] == FIRST]
+        joint = [w for w in new if w[0] != FIRST]
+        gap = " " + BETWEEN
+        for i in range(0, len(joint), TOGETHER):
+            part = joint[i:i + TOGETHER]
+            octets = self._ids([gap.join([w if w[0] == "\n" else " " + w for w in part]) + gap])[0]
+            ends = (np.flatnonzero(np.frombuffer(octets, np.uint32) == self.between[-1]) * 4 + 4).tolist() if self.between else []
+            if len(ends) == len(part):
+                skip = 4 * len(self.between)
+                self.cache.update(zip(part, [octets[a:b - skip] for a, b in zip([0, *ends], ends)]))
+            else:  # a word holds the character that stands between words
+                alone += part
+        for i in range(0, len(alone), TOGETHER):
+            part = alone[i:i + TOGETHER]
+            self.cache.update(zip(part, self._ids(map(spelled, part))))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for a null."""
