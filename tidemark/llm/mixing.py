@@ -24,8 +24,8 @@ from tidemark.llm.common import WORD, join_small, stored
 
 #: Parts of a source whose word counts are summed before positions are given out.
 PARTS = 512
-#: Slots that one row generates.
-SLOTS = 8192
+#: Slots that one row generates, and such rows for each task.
+SLOTS, TASK_ROWS = 8192, 32
 #: Rounds of the shuffle that permutes block numbers.
 ROUNDS = 20
 
@@ -95,7 +95,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 
     chunks = sources.where("slots > 0").select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {SLOTS}"))).alias("chunk"))
     slot = F.explode(F.sequence(F.col("chunk") * SLOTS, F.least((F.col("chunk") + 1) * SLOTS, "slots") - 1)).alias("slot")
-    slots = chunks.repartition("source_key", "chunk").select("source_key", "blocks", slot)
+    # the number of tasks is given, as Spark would merge these few short rows into one task
+    tasks = (sources.agg(F.sum("slots")).first()[0] or 0) // (SLOTS * TASK_ROWS) + 1
+    slots = chunks.repartition(tasks, "source_key", "chunk").select("source_key", "blocks", slot)
     turn = F.expr("slot div blocks")
     slots = slots.select(F.pmod(F.xxhash64(F.lit(seed), "source_key", "slot"), F.lit(shards)).cast("int").alias("shard"), "slot", "source_key",
                          permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_key"), turn).alias("block"))
