@@ -121,6 +121,18 @@ def test_team_form_with_window_two(spark):
     assert out[(15, 3)]["team_name"] is None and out[(15, 1)]["team_name"] == "One"
 
 
+def test_ranks_of_several_columns_equal_those_of_one(spark):
+    values = [3.0, 1.0, 1.0, None, 2.0, 5.0, 5.0, 4.0, 0.0, 5.0, 2.0, 2.0]
+    rows = [(k, D(2020, 1, i + 1), v, None if v is None else -v) for k in "ab" for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "k string, d date, x double, y double")
+    both = R.with_rolling_pct_ranks(df, ["x", "y"], ["k"], "d", 4).orderBy("k", "d").collect()
+    for c in ("x", "y"):
+        one = R.with_rolling_pct_rank(df, c, R.series_window(["k"], "d"), 4, "r", "whole").orderBy("k", "d").collect()
+        assert [r[f"rank_{c}"] for r in both] == [r["whole"] for r in one]
+    # the last four of a series: 0, 5, 2, 2; the last 2 stands above one and beside another
+    assert both[-1]["rank_x"] == 62.0
+
+
 @pytest.mark.parametrize("x,want", [(0.125, 12.0), (0.135, 14.0), (0.545, 55.0), (0.575, 57.0)])
 def test_round_to_percent_halves_to_even(spark, x, want):
     got = spark.range(1).select(E.round_to_percent(F.lit(x)).alias("r")).first()["r"]

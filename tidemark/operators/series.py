@@ -18,6 +18,8 @@ from collections.abc import Sequence as Seq
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.functions.expressions import round_to_percent
+
 
 def series_window(keys: Seq[str], order: Seq[str] | str) -> WindowSpec:
     order = [order] if isinstance(order, str) else list(order)
@@ -88,7 +90,7 @@ def with_rolling_pct_rank(df: DataFrame, x: str, w: WindowSpec, n: int,
                                      (score + 1).cast("double") / F.lit(2.0 * n)))
              .drop(arr))
     if rounded:
-        res = res.withColumn(rounded, F.rint(F.col(out) * F.lit(100.0)))
+        res = res.withColumn(rounded, round_to_percent(out))
     return res
 
 
@@ -185,7 +187,7 @@ def with_rolling_pct_ranks(df: DataFrame, columns: Seq[str], keys: Seq[str], ord
     counted = pairs.groupBy(*keys, t).agg(*aggs)
     ranks = counted.select(*keys, t, *[
         F.when(F.col(f"_n_{c}") == n,
-               F.rint((F.col(f"_s_{c}") + 1).cast("double") / F.lit(2.0 * n) * F.lit(100.0)))
+               round_to_percent((F.col(f"_s_{c}") + 1).cast("double") / F.lit(2.0 * n)))
          .alias(f"{prefix}{c}") for c in columns])
     return numbered.join(ranks, [*keys, t], "left").drop(t)
 
