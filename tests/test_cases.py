@@ -44,7 +44,7 @@ def test_series_windows_on_one_series(spark):
              .withColumn("std2", R.rolling_std("x", w, 2))
              .withColumn("diff", R.series_diff("x", w))
              .transform(lambda d: R.with_pct_change(d, "x", w, "pct"))
-             .transform(lambda d: R.with_rolling_pct_rank(d, "x", w, 3, "rank3")))
+             .transform(lambda d: R.with_rolling_pct_ranks(d, {"rank3": "x"}, [], "d", 3)))
     _approx(_col(out, "mean2"), [None, 15, 20, 12.5, None, None, 7.5, 8.5])
     _approx(_col(out, "std2"), [None, 7.0711, 0, 10.6066, None, None, 0.7071, 0.7071])
     _approx(_col(out, "diff"), [None, 10, 0, -15, None, None, 1, 1])
@@ -121,16 +121,22 @@ def test_team_form_with_window_two(spark):
     assert out[(15, 3)]["team_name"] is None and out[(15, 1)]["team_name"] == "One"
 
 
-def test_ranks_of_several_columns_equal_those_of_one(spark):
-    values = [3.0, 1.0, 1.0, None, 2.0, 5.0, 5.0, 4.0, 0.0, 5.0, 2.0, 2.0]
-    rows = [(k, D(2020, 1, i + 1), v, None if v is None else -v) for k in "ab" for i, v in enumerate(values)]
+def test_rolling_ranks_equal_a_count_of_smaller_and_equal_values(spark):
+    values = [3.0, 1.0, 1.0, None, 2.0, 5.0, 5.0, float("inf"), 0.0, 5.0, 2.0, 2.0]
+    rows = [(k, D(2020, 1, i + 1), v, None if v is None else -v) for k in ("a", "b", None) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "k string, d date, x double, y double")
-    both = R.with_rolling_pct_ranks(df, ["x", "y"], ["k"], "d", 4).orderBy("k", "d").collect()
-    for c in ("x", "y"):
-        one = R.with_rolling_pct_rank(df, c, R.series_window(["k"], "d"), 4, "r", "whole").orderBy("k", "d").collect()
-        assert [r[f"rank_{c}"] for r in both] == [r["whole"] for r in one]
-    # the last four of a series: 0, 5, 2, 2; the last 2 stands above one and beside another
-    assert both[-1]["rank_x"] == 62.0
+    out = R.with_rolling_pct_ranks(df, {"rank_x": "x", "rank_y": "y"}, ["k"], "d", 4).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        at = r["d"].day
+        for c, sign in (("x", 1), ("y", -1)):
+            last = values[max(0, at - 4):at]
+            if len(last) < 4 or None in last:
+                assert r[f"rank_{c}"] is None
+                continue
+            me = sign * last[-1]
+            less, equal = sum(sign * v < me for v in last), sum(sign * v == me for v in last)
+            assert r[f"rank_{c}"] == (less + (equal + 1) / 2) / 4
 
 
 @pytest.mark.parametrize("x,want", [(0.125, 12.0), (0.135, 14.0), (0.545, 55.0), (0.575, 57.0)])

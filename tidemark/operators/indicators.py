@@ -183,8 +183,9 @@ def with_composite_score(df: DataFrame, date: str, keys: Seq[str] = (),
     Adds ``rank_<component>`` for each component and ``out``, the mean of the
     ranks present rounded to an integer (halves to even), NULL if none is.
     """
-    df = R.with_rolling_pct_ranks(df, components, keys, date, n)
-    mean = E.row_mean(*[f"rank_{c}" for c in components])
+    ranks = {f"rank_{c}": c for c in components}
+    df = R.with_rolling_pct_ranks(df, ranks, keys, date, n).withColumns({r: E.round_to_percent(r) for r in ranks})
+    mean = E.row_mean(*ranks)
     return df.withColumn(out, E.round_half_even(mean))
 
 

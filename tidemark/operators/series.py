@@ -15,10 +15,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence as Seq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-
-from tidemark.functions.expressions import round_to_percent
+from pyspark.sql import types as T
 
 
 def series_window(keys: Seq[str], order: Seq[str] | str) -> WindowSpec:
@@ -73,27 +73,6 @@ def with_pct_change(df: DataFrame, x: str, w: WindowSpec, out: str) -> DataFrame
               .drop(carried))
 
 
-def with_rolling_pct_rank(df: DataFrame, x: str, w: WindowSpec, n: int,
-                          out: str, rounded: str | None = None) -> DataFrame:
-    """Percentile of the current value among the last ``n`` rows, ties averaged.
-
-    ``(less + (equal + 1) / 2) / n``, where ``equal`` counts the current row, so
-    the result lies in [1/n, 1]. NULL unless all ``n`` rows exist and are
-    non-NULL. ``rounded`` adds the percentile in whole percent, halves to even.
-    """
-    arr = f"_window_{out}"
-    v = F.col(x)
-    score = F.aggregate(F.col(arr), F.lit(0),
-                        lambda acc, y: acc + F.when(y < v, 2).when(y == v, 1).otherwise(0))
-    res = (df.withColumn(arr, F.collect_list(v).over(last_rows(w, n)))
-             .withColumn(out, F.when(F.size(arr) == n,
-                                     (score + 1).cast("double") / F.lit(2.0 * n)))
-             .drop(arr))
-    if rounded:
-        res = res.withColumn(rounded, round_to_percent(out))
-    return res
-
-
 def _block_size(ratio: float) -> int:
     # Keep ratio ** -block within about e**30 so per-block sums stay precise.
     return max(1, min(256, int(30.0 / -math.log(ratio))))
@@ -156,40 +135,28 @@ def with_ewm_means(df: DataFrame, columns: dict[str, str], keys: Seq[str],
     return res.drop(t, blk, k, *[f"_ewm_{p}_{o}" for o in columns for p in ("local", "carry")])
 
 
-def with_rolling_pct_ranks(df: DataFrame, columns: Seq[str], keys: Seq[str], order: str,
-                           n: int, prefix: str = "rank_", pieces: int = 4) -> DataFrame:
-    """``with_rolling_pct_rank`` for several columns at once, in whole percent.
+def with_rolling_pct_ranks(df: DataFrame, columns: dict[str, str], keys: Seq[str], order: str,
+                           n: int) -> DataFrame:
+    """Percentile of the current value among the last ``n`` rows, ties averaged.
+
+    For each ``out: x`` in ``columns``: ``(less + (equal + 1) / 2) / n``, where
+    ``equal`` counts the current row, so the result lies in [1/n, 1]. NULL
+    unless all ``n`` rows exist and are non-NULL.
 
-    Written as a range self-join: rows are numbered and cut into buckets of
-    ``n / pieces`` positions; each row meets the rows of its own bucket and
-    the ``pieces`` buckets before it, keeping the ``n`` rows ending at it. A
-    row meets at most ``n + n / pieces`` rows, and all counting runs as one
-    compiled aggregate.
+    Spark's windows have no rank within a sliding frame, and comparing each row
+    with the ``n`` before it costs ``n`` steps a row. pandas keeps the frame
+    sorted, so each series goes to it as one Arrow table.
     """
-    keys = list(keys)
-    t = "_rank_t"
-    width = max(1, -(-n // pieces))
-    numbered = df.withColumn(t, F.row_number().over(series_window(keys, order)))
-    bucket = F.floor((F.col(t) - 1) / width)
-    me = numbered.select(*keys, t, bucket.alias("_bucket"),
-                         *[F.col(c).alias(f"_me_{c}") for c in columns])
-    reach = -(-n // width)
-    other = numbered.select(*keys, F.col(t).alias("_o_t"),
-                            F.explode(F.sequence(bucket, bucket + reach)).alias("_bucket"),
-                            *[F.col(c).alias(f"_o_{c}") for c in columns])
-    pairs = me.join(other, [*keys, "_bucket"]).where(
-        (F.col("_o_t") <= F.col(t)) & (F.col("_o_t") > F.col(t) - n))
-    aggs = []
-    for c in columns:
-        mine, theirs = F.col(f"_me_{c}"), F.col(f"_o_{c}")
-        aggs += [F.count(theirs).alias(f"_n_{c}"),
-                 F.sum(F.when(theirs < mine, 2).when(theirs == mine, 1).otherwise(0)).alias(f"_s_{c}")]
-    counted = pairs.groupBy(*keys, t).agg(*aggs)
-    ranks = counted.select(*keys, t, *[
-        F.when(F.col(f"_n_{c}") == n,
-               round_to_percent((F.col(f"_s_{c}") + 1).cast("double") / F.lit(2.0 * n)))
-         .alias(f"{prefix}{c}") for c in columns])
-    return numbered.join(ranks, [*keys, t], "left").drop(t)
+    def rank(series: pa.Table) -> pa.Table:
+        series = series.sort_by(order)
+        for out, x in columns.items():
+            place = series[x].to_pandas().rank(method="dense")
+            share = place.rolling(n).rank(pct=True)
+            series = series.append_column(out, pa.array(share, pa.float64(), from_pandas=True))
+        return series
+
+    schema = T.StructType([*df.schema.fields, *[T.StructField(out, T.DoubleType()) for out in columns]])
+    return df.groupBy(*keys).applyInArrow(rank, schema)
 
 
 def rsi_from(avg_gain: str | Column, avg_loss: str | Column) -> Column:

@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.expressions import round_to_percent
 from tidemark.operators import indicators as I
 from tidemark.operators import series as R
 from tidemark.plans.health import DEFAULT_SINCE, SUPERMARKET, current_totals
 from tidemark.sources.tables import read_table
 
 
-
 def _series_order():
     return R.series_window([], "saledate")
 
@@ -68,8 +68,9 @@ def rolling_pct_rank(spark: SparkSession, root: str, since=DEFAULT_SINCE,
                      window: int = 500) -> DataFrame:
     """Percentile of the total among the last ``window`` rows, and in whole percent."""
     s = market_series(spark, root, since)
-    out = R.with_rolling_pct_rank(s, "marketvalue", _series_order(), window, "pct_rank", "pct_rounded")
-    return out.select("saledate", "marketvalue", "pct_rank", "pct_rounded").orderBy("saledate")
+    out = R.with_rolling_pct_ranks(s, {"pct_rank": "marketvalue"}, [], "saledate", window)
+    return (out.select("saledate", "marketvalue", "pct_rank", round_to_percent("pct_rank").alias("pct_rounded"))
+               .orderBy("saledate"))
 
 
 def rolling_mean_std(spark: SparkSession, root: str, since=DEFAULT_SINCE, mean_window: int = 125,
