@@ -31,6 +31,18 @@ def test_finds_exact_and_edited_copies_only(spark):
     assert decontamination.contaminated(spark.createDataFrame([], DOCS), spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_finds_edited_copies_however_common(spark):
+    rng = random.Random(11)
+    common, short = sentence(rng, 38), sentence(rng, 15)
+    change = lambda text, at: " ".join("changed" if i in at else w for i, w in enumerate(text.split()))
+    spaced = " ".join(w if i % 3 else f"added {w}" for i, w in enumerate(common.split()))
+    texts = [common, *(f"{sentence(rng, 20)} {change(common, (7, 15, 23, 31))} {sentence(rng, 20)}" for _ in range(60)), change(short, (4, 8, 12)), spaced]
+    rows = [(i, t, "en", "s", 5, None) for i, t in enumerate(texts)]
+    items = spark.createDataFrame([(0, common), (1, short)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, DOCS), items).collect()
+    assert sorted((r.id, r.item_id) for r in found) == [(i, int(i == 61)) for i in range(63)]
+
+
 def test_similarity_is_the_best_local_alignment():
     rng = random.Random(6)
     for _ in range(60):

@@ -1,9 +1,14 @@
 """Benchmark decontamination: find copies of test items in training text, edited ones too.
 
-Runs of five words (grams) that a document shares with any test item mark passages of
-it. The item's rare grams are the seeds that join passages to items; a Smith-Waterman
+Neighbouring words (grams of two) that a document shares with any test item mark passages
+of it. Some of the item's grams are the seeds that join passages to items; a Smith-Waterman
 alignment of the words then scores each pair, so a copy with changed, dropped or added
 words is still found and a phrase that both happen to use is not.
+
+No copy is missed for its seeds. An added word costs the alignment one point and breaks one
+gram of the item, a changed or dropped one two of each, a missing end one for each word. A copy
+that may lose k points so holds all but k of the item's grams, and at least one of any k + 1.
+The rarest k + 1 are the seeds, however common they are.
 """
 
 from __future__ import annotations
@@ -14,15 +19,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import join_small, stored
 
 #: Bits of the filter that holds the items' grams: 8 MB, whatever their number.
 FILTER_BITS = 26
-#: A seed is found at most so many times as often as its item's middle gram.
-RARE = 10
+#: Words of a gram. The count of broken grams holds for two only.
+GRAM = 2
 words = re.compile(r"\w+").findall
 
 
@@ -37,6 +43,22 @@ def grams(tokens: list[str], n: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def gram_filter(table: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit for each value that the first bits of the grams in ``table`` take."""
+    place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
+    bits = table.groupBy(F.shiftright(place, 3).alias("octet")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))).alias("bits"))
+    known = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for octet, value in bits.toLocalIterator():
+        known[octet] = value
+    return table.sparkSession.sparkContext.broadcast(known)
+
+
+def held(found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where the grams ``found`` are in a filter."""
+    at = found >> np.uint64(64 - FILTER_BITS)
+    return np.flatnonzero(known[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+
+
 def similarity(text: list[str], item: list[str]) -> float:
     """The share of ``item`` that ``text`` holds, from their best local alignment.
 
@@ -57,11 +79,11 @@ def similarity(text: list[str], item: list[str]) -> float:
 
 def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_id_col: str = "item_id", item_text_col: str = "text",
-                 gram_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+                 min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """(id, item_id, similarity, passage): each copy of a test item in ``docs``.
 
     A pair of document and item comes once, with its best passage. Letter case and
-    punctuation don't count. Items of fewer than ``gram_words`` words are too short to
+    punctuation don't count. Items of fewer than ``min_words`` words are too short to
     tell from chance and are never reported; null and empty texts match nothing. A row
     without an id is reported with a null id. Repeated rows are reported once. Other
     columns are not read. Without documents or items the result is empty.
@@ -69,42 +91,44 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     def item_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens = [words((t or "").lower()) for t in batch["text"]]
-            yield pd.DataFrame({"item_id": batch["id"], "n": [len(t) for t in tokens], "item": [" ".join(t) for t in tokens],
-                                "gram": [np.unique(grams(t, gram_words)).view(np.int64) for t in tokens]})
+            n = np.array([len(t) for t in tokens], np.int64)
+            yield pd.DataFrame({"item_id": batch["id"], "n": n, "lost": np.floor(2 * (1 - min_similarity) * n + 1e-9).astype(np.int64),
+                                "item": [" ".join(t) for t in tokens], "gram": [grams(t, GRAM).view(np.int64) for t in tokens]})
 
     tests = stored(items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
-                   .mapInPandas(item_grams, "item_id long, n int, item string, gram array<long>").where(F.size("gram") > 0), "benchmark")
-    seeds = tests.select("item_id", F.explode("gram").alias("gram"))
-    margin = tests.agg(F.max("n")).first()[0] or 0
-    place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    bits = seeds.groupBy(F.shiftright(place, 3).alias("octet")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))).alias("bits"))
-    known = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for octet, value in bits.toLocalIterator():
-        known[octet] = value
-    known = docs.sparkSession.sparkContext.broadcast(known)
+                   .mapInPandas(item_grams, "item_id long, n int, lost int, item string, gram array<long>").where(F.col("n") >= min_words), "benchmark")
+    shared = tests.select("item_id", "lost", F.explode("gram").alias("gram"))
+    # two grams that a copy keeps are no further apart
+    margin = tests.agg(F.max(F.greatest("n", 2 * F.col("lost") + 1))).first()[0] or 0
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    known = gram_filter(shared)
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [g[held(g, known.value)] for g in (grams(words((t or "").lower()), GRAM) for t in batch["text"])]
+            gram, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            yield pd.DataFrame({"gram": gram.view(np.int64), "n": n})
+
+    often = rows.select("text").mapInPandas(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.col("often").asc_nulls_first(), "gram"))
+    seeds = stored(shared.join(often, "gram", "left").withColumn("rank", rank).where("rank <= lost + 1").select("gram", "item_id").distinct(), "seeds")
+    sown = gram_filter(seeds)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = known.value
         for batch in batches:
             out = []
             for key, text in zip(batch["id"], batch["text"]):
                 tokens = words((text or "").lower())
-                g = grams(tokens, gram_words)
-                at = g >> np.uint64(64 - FILTER_BITS)
-                hits = np.flatnonzero(table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                g = grams(tokens, GRAM)
+                hits = held(g, sown.value)
                 for run in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1) if len(hits) else ():
-                    part = " ".join(tokens[max(0, run[0] - margin):run[-1] + gram_words + margin])
+                    part = " ".join(tokens[max(0, run[0] - margin):run[-1] + GRAM + margin])
                     out.append((key, xxhash.xxh3_128_hexdigest(part), part, np.unique(g[run]).view(np.int64)))
             yield pd.DataFrame(out, columns=["id", "key", "passage", "gram"]).astype({"id": "Int64"})
 
-    found = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                   .mapInPandas(passages, "id long, key string, passage string, gram array<long>"), "passages")
-    hits = found.select("key", F.explode("gram").alias("gram")).distinct()
-    # a gram that the item shares with a common phrase says nothing; one that is common since the whole item is stays
-    often = seeds.join(hits.groupBy("gram").agg(F.count("*").alias("often")), "gram")
-    middle = often.groupBy("item_id").agg(F.percentile_approx("often", 0.5).alias("middle"))
-    rare = often.join(middle, "item_id").where(F.col("often") <= RARE * F.col("middle")).select("gram", "item_id")
-    pairs = hits.join(rare, "gram").select("key", "item_id").distinct()
+    found = stored(rows.mapInPandas(passages, "id long, key string, passage string, gram array<long>"), "passages")
+    hits = found.select("key", F.explode("gram").alias("gram"))
+    pairs = join_small(hits, seeds, ["gram"], "inner").select("key", "item_id").distinct()
     texts = found.groupBy("key").agg(F.first("passage").alias("passage"))
 
     @F.pandas_udf("double")
