@@ -22,15 +22,16 @@ WORDS = 1_000_000
 BATCH_BYTES = 1 << 20
 by_rule = re.compile(r"\s*\S+|\s+").findall
 #: White space of more than one character, or at either end of a text.
-PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a\n "
+PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a \u00a0 \u00a0 b \u2003c\n "
 FIRST = "\0"
 #: Stands between words that are encoded in one call, and how many are: each call costs as much as a few words.
 BETWEEN, TOGETHER = "\x01", 128
 
 
 def odd_space(text: str) -> bool:
-    """Whether white space may stand together or at either end."""
-    return "  " in text or "\n\n" in text or " \n" in text or "\n " in text or FIRST in text or text[:1].isspace() or text[-1:].isspace()
+    """Whether white space of any kind stands together or at either end, or is neither a space nor a line break."""
+    spaced = text.replace("\n", " ")
+    return FIRST in text or " ".join(spaced.split()) != spaced
 
 
 def units(text: str) -> list[str]:
