@@ -18,6 +18,8 @@ from tidemark.llm.common import join_small
 from tidemark.llm.token_cache import encoder
 
 SCHEMA = "doc_id long, n_tokens int, token_ids array<int>"
+#: As written: ``place`` counts the ids before the row in its task, so that rows with one id keep their order.
+WRITTEN = f"{SCHEMA}, place long"
 #: Rows whose ids are turned into one Arrow batch.
 ROWS = 256
 
@@ -32,19 +34,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path)
+        own, place = encoder(tokenizer_path), 0
         for whole in batches:
             for i in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(i, ROWS)
                 ids = [x + end for x in own.encode(batch.column(1).to_pylist())]
                 n = np.array([len(x) // 4 for x in ids], np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                places = place + np.r_[0, np.cumsum(n, dtype=np.int64)]
+                place = int(places[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(n), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)].astype(np.int32)), values)],
-                    names=["doc_id", "n_tokens", "token_ids"])
+                    [batch.column(0), pa.array(n), pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)].astype(np.int32)), values), pa.array(places[:-1])],
+                    names=["doc_id", "n_tokens", "token_ids", "place"])
 
     docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, SCHEMA) \
+        .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, WRITTEN) \
         .write.option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01") \
         .option("compression", "none").orc(path)
 
@@ -58,23 +62,23 @@ def summarize(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of each document under ``path``.
 
     ``start`` counts the ids of all documents before it; ``ids_crc32`` is of the ids as little-endian
-    32-bit integers. Each file holds a range of document ids, so positions need the files' totals and the
-    order within a file only.
+    32-bit integers. Each file holds a range of document ids and each row its place, so positions need the
+    files' totals only.
     """
     def crcs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(3)
+            ids = batch.column(4)
             at = ids.offsets.to_numpy()
             octets = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)).cast("B")
             crc = pa.array([zlib.crc32(octets[4 * a:4 * b]) for a, b in zip(at, at[1:])], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], crc], names=["file", "doc_id", "n_tokens", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], crc], names=["file", "doc_id", "n_tokens", "place", "ids_crc32"])
 
     file = F.col("_metadata.file_name").alias("file")
-    rows = read_tokens(spark, path).select(file, "doc_id", F.col("n_tokens").cast("long"), "token_ids") \
-        .mapInArrow(crcs, "file string, doc_id long, n_tokens long, ids_crc32 long")
-    files = read_tokens(spark, path).select(file, "doc_id", "n_tokens").groupBy("file").agg(F.min("doc_id").alias("lowest"), F.sum("n_tokens").alias("total"))
+    written = spark.read.schema(WRITTEN).orc(path)
+    rows = written.select(file, "doc_id", F.col("n_tokens").cast("long"), "place", "token_ids") \
+        .mapInArrow(crcs, "file string, doc_id long, n_tokens long, place long, ids_crc32 long")
+    files = written.select(file, "doc_id", "n_tokens", "place").groupBy("file") \
+        .agg(F.min("doc_id").alias("lowest"), F.sum("n_tokens").alias("total"), F.min("place").alias("first"))
     order = Window.orderBy(F.col("lowest").asc_nulls_first(), "file")
-    files = files.select("file", (F.sum("total").over(order) - F.col("total")).alias("before"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, 0)
-    return join_small(rows.withColumn("upto", F.sum("n_tokens").over(inside)), files, ["file"]) \
-        .select("doc_id", (F.col("before") + F.col("upto") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
+    files = files.select("file", (F.sum("total").over(order) - F.col("total") - F.col("first")).alias("before"))
+    return join_small(rows, files, ["file"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
