@@ -48,7 +48,7 @@ def gram_filter(table: DataFrame) -> Broadcast[np.ndarray]:
     place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
     bits = table.groupBy(F.shiftright(place, 3).alias("octet")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(7).cast("int"))).alias("bits"))
     known = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for octet, value in bits.toLocalIterator():
+    for octet, value in bits.coalesce(8).toLocalIterator():  # a job for each partition
         known[octet] = value
     return table.sparkSession.sparkContext.broadcast(known)
 
