@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, html_text, mixing, quality_classifier, quality_rules, sharding, simhash, token_counts,
-                          token_store, warc)
+from tidemark.llm import (collocations, decontamination, html_text, lexical_search, mixing, quality_classifier, quality_rules, sharding, simhash,
+                          token_counts, token_store, warc)
 from tidemark.llm.common import read
 from tidemark.sources.sinks import run_folder
 
@@ -83,3 +83,14 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Count each document's tokens and flag those longer than a context of 1024."""
     return token_counts.count_tokens(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json", tokenizer_path)).withColumnRenamed("id", "doc_id")
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """List each language's phrases whose words stand together most beyond chance."""
+    return collocations.collocations(read(spark, root, "documents"))
+
+
+def documents_like_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by its words."""
+    found = lexical_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
