@@ -153,19 +153,15 @@ def test_row_mean_skips_nulls(spark):
     assert got == [12.0, None, 30.0]
 
 
-TINY = S.Layout(hot_rows=40, chunk_rows=15, block_rows=300)
+TINY = S.Layout(block_rows=60, cell_ids=500)
 
 
-@pytest.mark.parametrize("fn,key", [
-    (detail.entity_baseline, ["line_id", "revenue"]),
-    (detail.entity_change, ["line_id", "revenue"]),
-    (detail.entity_running_total, ["line_id", "revenue"]),
-    (detail.high_low_distance, ["line_id", "revenue"]),
-])
-def test_split_hot_products_give_the_same_rows(spark, data_root, fn, key):
+@pytest.mark.parametrize("fn", [detail.entity_baseline, detail.entity_change, detail.entity_running_total, detail.high_low_distance])
+@pytest.mark.parametrize("layout", [TINY, S.Layout(block_rows=1000, cell_ids=1 << 40)])
+def test_split_hot_products_give_the_same_rows(spark, data_root, fn, layout):
     root = os.path.join(data_root, "odd")
     plain = fn(spark, root).toPandas()
-    split = fn(spark, root, layout=TINY).toPandas()
+    split = fn(spark, root, layout=layout).toPandas()
     assert not oracle.mismatches(split, plain, list(plain.columns))
 
 
@@ -173,8 +169,7 @@ def test_split_hot_teams_give_the_same_form(spark, data_root):
     root = os.path.join(data_root, "odd")
     at = dt.datetime(2026, 1, 1)
     plain = form.team_form(spark, root, load_time=at).toPandas()
-    split = form.team_form(spark, root, load_time=at, layout=S.Layout(hot_rows=20, chunk_rows=7,
-                                                                      block_rows=30)).toPandas()
+    split = form.team_form(spark, root, load_time=at, layout=S.Layout(block_rows=7, cell_ids=3)).toPandas()
     assert not oracle.mismatches(split, plain, list(plain.columns))
 
 
@@ -195,3 +190,19 @@ def test_scores_and_rsi_lie_between_0_and_100(spark, data_root):
                         F.count("rsi")).first()
     assert 0 <= bounds[0] <= bounds[1] <= 100 and 0 <= bounds[2] <= bounds[3] <= 100
     assert bounds[4] > 1000 and bounds[5] > 1000
+
+
+def test_long_sequences_are_cut_where_ids_cluster_on_one_day(spark):
+    """One product on one day, with ids in a dense cluster far from a few others, and repeated rows."""
+    ids = [*range(0, 3), *range(10**12, 10**12 + 900), *range(10**12 + 5, 10**12 + 9)]
+    rows = [("p", dt.date(2024, 1, 1), i, float(i % 37 + 1)) for i in ids] + [("q", dt.date(2024, 1, 2), 1, 5.0)]
+    df = spark.createDataFrame(rows, "k string, d date, i long, v double").repartition(5)
+    seq = S.Sequence(keys=("k",), order=("d", "i", "v"), split_by="i", layout=S.Layout(block_rows=100, cell_ids=64))
+    out = S.sequence_windows(df, seq, 30, lambda w: {"m": S.full_prior(F.sum, "v", w, 30)}, {"t": F.col("v"), "u": F.when(F.col("v") > 36, F.col("v"))})
+    got = sorted((r.k, r[S.POSITION], r.i, r.m, r.t, r.u) for r in out.collect())
+    own = sorted(r[2:] for r in rows if r[0] == "p")
+    want = []
+    for n, (i, v) in enumerate(own):
+        high = [x for _, x in own[:n + 1] if x > 36]
+        want.append(("p", n, i, sum(x for _, x in own[n - 30:n]) if n >= 30 else None, sum(x for _, x in own[:n + 1]), sum(high) if high else None))
+    assert got == [*want, ("q", 0, 1, None, 5.0, None)]

@@ -1,31 +1,19 @@
 """Per-entity row sequences that never gather one entity into one task.
 
-Indicators such as "mean of the product's previous 20 lines" need every
-entity's rows in a total order. ``Window.partitionBy(entity)`` would send all
-rows of an entity to one task, and a single product can hold a large share of
-all sale lines. Instead rows are numbered in three distributed steps:
-
-1. **Chunks.** Rows are grouped by ``(keys, date)``. A chunk with more than
-   ``chunk_rows`` rows is cut into value ranges of its first numeric tiebreak
-   column, so every chunk is contiguous in the order and bounded in size. The
-   list of such hot chunks has at most ``rows / chunk_rows`` entries, which
-   bounds the broadcast that carries it.
-2. **Positions.** Each row gets its rank inside its chunk (one shuffle by
-   chunk), and each chunk its start offset from a small table of chunk sizes
-   (one row per chunk, pre-aggregated map-side). ``position = start + rank``.
-3. **Blocks.** For frames over the previous ``n`` rows, positions are cut into
-   blocks of ``block_rows``; the last ``n`` rows of each block are also sent to
-   the next block as read-only halo rows. Frames are evaluated per
-   ``(keys, block)`` with ordinary Spark windows.
-
-Running totals need no blocks: a running sum inside the chunk plus the sum of
-all earlier chunks, taken from the chunk-size table.
-
-Only *hot* groups, those with more than ``hot_rows`` rows, take these steps.
-``sequence_windows`` first counts rows per group (an aggregate that combines
-map-side), broadcasts the list of hot groups (at most ``rows / hot_rows``
-entries) and evaluates every other group with one plain window partitioned by
-its keys: one shuffle and one sort, as cheap as it gets.
+Indicators such as "mean of the product's previous 20 lines" need every entity's rows in a
+total order. ``Window.partitionBy(entity)`` would send all rows of an entity to one task, and a
+single product can hold a large share of all sale lines. So long sequences are cut into blocks:
+
+1. **Counts.** The rows of entities longer than a block are counted per date and range of ids (a
+   *cell*). Running sums over these counts tell at which position of its entity's sequence a cell starts.
+2. **Blocks.** A cell belongs to the block in which it starts. It is also sent to the blocks after
+   it whose first rows look back to it. Each long entity is listed with the cells where its blocks begin.
+3. **Windows.** Ordinary windows run over each (entity, block). The rows that a block got from the one
+   before only serve as its past, and are dropped.
+
+All entities take this one plan; for those that fit into one block it is a plain window by entity.
+Which entities are longer is part of the plan too: where there are none, adaptive execution
+drops the counts per date, and the list with them.
 """
 
 from __future__ import annotations
@@ -37,20 +25,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 POSITION = "_seq_pos"
-_SUB = "_seq_sub"
-_RANK = "_seq_rank"
-_START = "_seq_start"
-_BLOCK = "_seq_block"
-_HOME = "_seq_home"
+_CELL, _BLOCK, _HOME, _ENTRY = "_seq_cell", "_seq_block", "_seq_home", "_seq_entry"
+#: Most blocks that all entities longer than one are cut into. Blocks grow beyond that, so the list of them,
+#: which is broadcast, never holds more than four entries for each.
+MOST_BLOCKS = 10_000
+#: Steps that find a place among up to 2^STEPS entries.
+STEPS = 16
 
 
 @dataclass(frozen=True)
 class Layout:
     """How finely sequences are cut; the results never depend on it."""
 
-    hot_rows: int = 2_000_000
-    chunk_rows: int = 1_000_000
-    block_rows: int = 1_000_000
+    block_rows: int = 2_000_000
+    cell_ids: int = 1 << 20
 
 
 DEFAULT_LAYOUT = Layout()
@@ -60,9 +48,8 @@ DEFAULT_LAYOUT = Layout()
 class Sequence:
     """Rows of each ``keys`` group in the total order ``order``.
 
-    ``order[0]`` is the chunk column (a date); ``split_by``, if given, is a
-    numeric order column used to cut hot chunks into ranges. Key columns must
-    not be NULL; callers set such rows aside.
+    ``order[0]`` is a date; ``split_by``, if given, is ``order[1]`` and a number, by which days with very
+    many rows can be cut. Key columns must not be NULL; callers set such rows aside.
     """
 
     keys: tuple[str, ...]
@@ -70,90 +57,6 @@ class Sequence:
     split_by: str | None = None
     layout: Layout = DEFAULT_LAYOUT
 
-    @property
-    def chunk(self) -> list[str]:
-        return [*self.keys, self.order[0], _SUB]
-
-
-def _with_chunks(df: DataFrame, seq: Sequence) -> DataFrame:
-    if seq.split_by is None:
-        return df.withColumn(_SUB, F.lit(0))
-    head, split, limit = seq.order[0], seq.split_by, seq.layout.chunk_rows
-    hot = (df.groupBy(*seq.keys, head)
-             .agg(F.count(F.lit(1)).alias("_seq_n"), F.min(split).alias("_seq_lo"),
-                  F.max(split).alias("_seq_hi"))
-             .where(F.col("_seq_n") > limit)
-             .select(*seq.keys, head,
-                     F.ceil(F.col("_seq_n") / F.lit(limit)).alias("_seq_pieces"),
-                     "_seq_lo", "_seq_hi"))
-    # Each hot chunk holds more than chunk_rows rows, so there are at most
-    # rows / chunk_rows of them: a bounded side, safe to broadcast.
-    joined = df.join(F.broadcast(hot), [*seq.keys, head], "left")
-    span = (F.col("_seq_hi") - F.col("_seq_lo")).cast("double") + F.lit(1.0)
-    piece = F.floor((F.col(split) - F.col("_seq_lo")).cast("double") * F.col("_seq_pieces") / span)
-    return (joined.withColumn(_SUB, F.coalesce(piece.cast("int"), F.lit(0)))
-                  .drop("_seq_pieces", "_seq_lo", "_seq_hi"))
-
-
-def number_rows(df: DataFrame, seq: Sequence,
-                running: dict[str, Column] | None = None) -> DataFrame:
-    """Add ``POSITION`` (0-based, per ``keys``) and running sums.
-
-    ``running`` maps an output name to a column expression; the output is the
-    sum of the expression over the group's rows up to and including this one,
-    one row at a time, NULLs skipped (NULL when every value so far is NULL).
-    """
-    running = running or {}
-    chunk = seq.chunk
-    rows = _with_chunks(df, seq)
-
-    sizes = rows.groupBy(*chunk).agg(
-        F.count(F.lit(1)).alias("_seq_n"),
-        *[F.sum(e).alias(f"_seq_tot_{n}") for n, e in running.items()])
-    earlier = Window.partitionBy(*seq.keys).orderBy(seq.order[0], _SUB).rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        *chunk,
-        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias(_START),
-        *[F.sum(f"_seq_tot_{n}").over(earlier).alias(f"_seq_off_{n}") for n in running])
-
-    inside = Window.partitionBy(*chunk).orderBy(*seq.order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = rows.select(
-        "*", (F.row_number().over(inside) - 1).alias(_RANK),
-        *[F.sum(e).over(upto).alias(f"_seq_in_{n}") for n, e in running.items()])
-
-    out = ranked.join(starts, chunk, "inner").withColumn(POSITION, F.col(_START) + F.col(_RANK))
-    for n in running:
-        inner, off = F.col(f"_seq_in_{n}"), F.col(f"_seq_off_{n}")
-        out = out.withColumn(n, F.when(inner.isNull() & off.isNull(), F.lit(None))
-                               .otherwise(F.coalesce(off, F.lit(0)) + F.coalesce(inner, F.lit(0))))
-    drop = [_SUB, _RANK, _START, *[f"_seq_in_{n}" for n in running], *[f"_seq_off_{n}" for n in running]]
-    return out.drop(*drop)
-
-
-def with_frames(numbered: DataFrame, seq: Sequence, halo: int,
-                build: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
-    """Evaluate window columns whose frames reach at most ``halo`` rows back.
-
-    ``build`` receives a window ordered by position within a block that also
-    holds the previous block's last ``halo`` rows, and returns the columns to
-    add. Only the block's own rows are returned.
-    """
-    size = seq.layout.block_rows
-    if halo > size:
-        raise ValueError(f"halo {halo} exceeds block_rows {size}")
-    home = F.floor(F.col(POSITION) / F.lit(size))
-    tail = (F.col(POSITION) % F.lit(size)) >= F.lit(size - halo)
-    spread = (numbered.withColumn(_HOME, home)
-                      .withColumn(_BLOCK, F.explode(F.when(tail, F.array(home, home + 1))
-                                                     .otherwise(F.array(home)))))
-    w = Window.partitionBy(*seq.keys, _BLOCK).orderBy(POSITION)
-    cols = build(w)
-    return (spread.select("*", *[c.alias(n) for n, c in cols.items()])
-                  .where(F.col(_BLOCK) == F.col(_HOME))
-                  .drop(_BLOCK, _HOME))
-
 
 def prior(w: WindowSpec, n: int) -> WindowSpec:
     """The ``n`` rows before the current one."""
@@ -167,7 +70,36 @@ def full_prior(agg: Callable[[Column], Column], x: str | Column, w: WindowSpec,
     return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
 
 
-_HOT = "_seq_hot"
+def _block_entries(rows: DataFrame, seq: Sequence, halo: int, running: dict[str, Column]) -> DataFrame:
+    """For each entity longer than a block: ``_ENTRY``, the cells at which a block or its past begins.
+
+    Each entry has the cell's ``place`` in the order, the first and last block that it goes to, and the number
+    of rows and the running sums before it.
+    """
+    head = seq.order[0]
+    counts = rows.groupBy(*seq.keys).agg(F.count(F.lit(1)).alias("total"))
+    size = F.greatest(F.lit(seq.layout.block_rows), counts.agg(F.ceil(F.sum("total") / MOST_BLOCKS)).scalar())
+    # At most MOST_BLOCKS entities have more rows than a block.
+    long = counts.withColumn("size", size).where(F.col("total") > F.col("size"))
+    cells = rows.join(F.broadcast(long), list(seq.keys)).groupBy(*seq.keys, "size", head, _CELL).agg(F.count(F.lit(1)).alias("n"), *[F.sum(e).alias(f"sum_{name}") for name, e in running.items()])
+    w = Window.partitionBy(*seq.keys).orderBy(head, _CELL)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0))) \
+        .select("*", *[F.sum(f"sum_{name}").over(earlier).alias(f"before_{name}") for name in running]) \
+        .withColumn("first", F.floor(F.col("start") / F.col("size"))) \
+        .withColumn("last", F.floor((F.col("start") + F.col("n") - 1 + halo) / F.col("size")))
+    changed = F.coalesce((F.col("first") != F.lag("first").over(w)) | (F.col("last") != F.lag("last").over(w)), F.lit(True))
+    entry = F.struct(F.struct(head, _CELL).alias("place"), "first", "last", "start", *[f"before_{name}" for name in running])
+    return cells.withColumn("changed", changed).where("changed").groupBy(*seq.keys).agg(F.sort_array(F.collect_list(entry)).alias(_ENTRY))
+
+
+def _entry_of(place: Column) -> Column:
+    """The last entry at or before ``place``, by halving steps."""
+    def step(found: Column, exponent: Column) -> Column:
+        tried = found + F.call_function("shiftleft", F.lit(1), exponent)
+        return F.when((tried <= F.size(_ENTRY)) & (F.get(F.col(_ENTRY), tried - 1)["place"] <= place), tried).otherwise(found)
+
+    return F.get(F.col(_ENTRY), F.aggregate(F.sequence(F.lit(STEPS - 1), F.lit(0)), F.lit(0), step) - 1)
 
 
 def sequence_windows(df: DataFrame, seq: Sequence, halo: int,
@@ -175,38 +107,29 @@ def sequence_windows(df: DataFrame, seq: Sequence, halo: int,
                      running: dict[str, Column] | None = None) -> DataFrame:
     """Number each group's rows, add running sums and window columns.
 
-    Adds ``POSITION``, the ``running`` sums (as in ``number_rows``) and the
-    columns of ``build`` (as in ``with_frames``, frames reaching at most
-    ``halo`` rows back). Groups with more than ``layout.hot_rows`` rows are cut
-    into chunks and blocks; all others run in one plain window by key.
+    Adds ``POSITION`` (from 0, per ``keys``), the ``running`` sums and the columns of ``build``.
+    ``running`` maps a name to an expression; the sum is over the group's rows up to and including this
+    one, NULLs skipped (NULL when every value so far is NULL). ``build`` receives a window in the
+    group's order and returns columns whose frames reach at most ``halo`` rows back.
     """
     running = running or {}
-    limit = seq.layout.hot_rows
-    hot = (df.groupBy(*seq.keys).agg(F.count(F.lit(1)).alias("_seq_n"))
-             .where(F.col("_seq_n") > limit).select(*seq.keys, F.lit(True).alias(_HOT)))
-    # One small job decides the plan: with no hot group, the split path and
-    # its extra scans are left out altogether.
-    any_hot = not hot.isEmpty()
-    if any_hot:
-        # At most rows / hot_rows groups are hot: a bounded side, safe to broadcast.
-        flagged = df.join(F.broadcast(hot), list(seq.keys), "left")
-        cold = flagged.where(F.col(_HOT).isNull()).drop(_HOT)
-        warm = flagged.where(F.col(_HOT).isNotNull()).drop(_HOT)
-    else:
-        cold = df
-
-    w = Window.partitionBy(*seq.keys).orderBy(*seq.order)
+    cell = F.lit(0) if seq.split_by is None else F.floor(F.col(seq.split_by) / F.lit(seq.layout.cell_ids))
+    rows = df.withColumn(_CELL, cell.cast("long"))
+    # At most 4 * MOST_BLOCKS entries, whatever the number of rows.
+    rows = rows.join(F.broadcast(_block_entries(rows, seq, halo, running)), list(seq.keys), "left")
+
+    place = F.struct(seq.order[0], _CELL)
+    rows = rows.withColumn(_ENTRY, F.when(F.col(_ENTRY).isNotNull(), _entry_of(place)))
+    first, last = (F.coalesce(F.col(_ENTRY)[c], F.lit(0)) for c in ("first", "last"))
+    rows = rows.withColumn(_HOME, first).withColumn(_BLOCK, F.explode(F.sequence(first, last)))
+
+    w = Window.partitionBy(*seq.keys, _BLOCK).orderBy(*seq.order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = {POSITION: (F.row_number().over(w) - 1).cast("long")}
-    cols.update({n: F.sum(e).over(upto) for n, e in running.items()})
-    if build is not None:
-        cols.update(build(w))
-    plain = cold.select("*", *[c.alias(n) for n, c in cols.items()])
-    if not any_hot:
-        return plain
-
-    split = number_rows(warm, seq, running)
-    split = split.withColumn(POSITION, F.col(POSITION).cast("long"))
-    if build is not None:
-        split = with_frames(split, seq, max(halo, 1), build)
-    return plain.unionByName(split)
+    # A block's first row, past included, is the first of its entry's cell, so what lies before the entry lies before the block.
+    opening = F.first(_ENTRY).over(upto)
+    cols = {POSITION: (F.coalesce(opening["start"], F.lit(0)) + F.row_number().over(w) - 1).cast("long")}
+    for name, e in running.items():
+        inner, outer = F.sum(e).over(upto), opening[f"before_{name}"]
+        cols[name] = F.when(outer.isNull(), inner).otherwise(outer + F.coalesce(inner, F.lit(0)))
+    cols.update(build(w) if build else {})
+    return rows.select("*", *[c.alias(n) for n, c in cols.items()]).where(F.col(_BLOCK) == F.col(_HOME)).drop(_CELL, _ENTRY, _HOME, _BLOCK)
