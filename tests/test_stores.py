@@ -9,7 +9,7 @@ import oracle
 from tidemark.plans import health, loads, quality, refresh
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import jobs, stores
+from tidemark.streaming import jobs, score_store, stores
 
 
 def test_load_rerun_replaces(spark, data_root, scratch_dir):
@@ -45,24 +45,35 @@ def test_daily_totals_upsert_is_idempotent(spark, data_root, scratch_dir):
     assert not oracle.mismatches(got, want, list(want.columns))
 
 
+SCORED = ["saledate", "supermarket_health_score", "marketvalue", "rsi"]
+
+
 def test_refresh_in_steps_with_a_restart_equals_one_run(spark, data_root, scratch_dir):
     root = os.path.join(data_root, "sf0.001")
     state = os.path.join(scratch_dir, "refresh")
-    steps = [dt.datetime(2016, 1, 1), dt.datetime(2020, 6, 1), dt.datetime(2020, 6, 1), None]
-    marks = []
-    for i, upto in enumerate(steps):
+    for i, upto in enumerate([dt.datetime(2016, 1, 1), dt.datetime(2020, 6, 1), dt.datetime(2020, 6, 1), None]):
         if i == 2:
-            # A run stopped after storing its rows: the marks stay, the rerun replaces the rows.
-            sinks.replace_table(spark.createDataFrame(list(marks[0].items()), "table string, high_water timestamp"), f"{state}/progress")
+            # A run that stopped before it recorded how far it came: the record is that of the run before.
+            sinks.replace_table(spark.read.parquet(f"{state}/progress/version-0000000000"), f"{state}/progress")
         out = refresh.refresh_health_score(spark, root, state, upto=upto)
-        marks.append(refresh.high_water(spark, state))
-    assert marks[2] == marks[1]
-    assert spark.read.parquet(f"{state}/product_sales").count() == spark.read.parquet(f"{root}/product_sales.parquet").count()
     got = out.toPandas()
     want = health.supermarket_health(spark, root).toPandas()
-    cols = ["saledate", "supermarket_health_score", "marketvalue", "rsi"]
     assert got["supermarket_health_score"].notna().sum() > 100
-    assert not oracle.mismatches(got, want, cols)
+    assert not oracle.mismatches(got, want, SCORED)
+
+
+def test_refresh_between_two_files_of_one_load(spark, data_root, scratch_dir):
+    """All rows bear one load time and arrive in two files, some of them twice."""
+    root, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "refresh")
+    at = F.lit("2026-07-01 05:00:00").cast("timestamp")
+    sales, totals = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet").withColumn("ingested_at", at) for t in ("product_sales", "market_summary"))
+    first = sales.where("line_id % 2 = 0")
+    for part, days in ((first, "saledate < '2022-01-01'"), (sales.where("line_id % 2 = 1").unionByName(first.where("line_id % 10 = 0")), "saledate >= '2022-01-01'")):
+        part.write.mode("append").parquet(f"{root}/product_sales.parquet")
+        totals.where(days).dropDuplicates(["saledate"]).write.mode("append").parquet(f"{root}/market_summary.parquet")
+        got = refresh.refresh_health_score(spark, root, state).toPandas()
+    want = health.supermarket_health(spark, root).toPandas()
+    assert want["supermarket_health_score"].notna().sum() > 100 and not oracle.mismatches(got, want, SCORED)
 
 
 def test_refresh_keeps_rows_of_a_feed_that_lags(spark, data_root, scratch_dir):
@@ -71,8 +82,28 @@ def test_refresh_keeps_rows_of_a_feed_that_lags(spark, data_root, scratch_dir):
     totals.write.parquet(f"{root}/market_summary.parquet")
     for late in ("ingested_at < '2019-01-01'", "ingested_at >= '2019-01-01'"):
         sales.where(late).write.mode("append").parquet(f"{root}/product_sales.parquet")
-        refresh.refresh_health_score(spark, root, state)
-    assert spark.read.parquet(f"{state}/product_sales").count() == sales.count()
+        got = refresh.refresh_health_score(spark, root, state).toPandas()
+    assert not oracle.mismatches(got, health.supermarket_health(spark, root).toPandas(), SCORED)
+
+
+def test_a_small_load_recounts_only_the_buckets_it_touches(spark, data_root, scratch_dir):
+    root, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "refresh")
+    sales, totals = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("product_sales", "market_summary"))
+    totals.write.parquet(f"{root}/market_summary.parquet")
+    sales.write.parquet(f"{root}/product_sales.parquet")
+    refresh.refresh_health_score(spark, root, state)
+
+    def counted():
+        return {r.bucket: r.file for r in spark.read.parquet(f"{state}/counts").groupBy("bucket").agg(F.max("_metadata.file_path").alias("file")).collect()}
+
+    before = counted()
+    product = sales.where("productid is not null").first().productid
+    late = sales.where(F.col("productid") == product).limit(1).withColumn("ingested_at", F.lit("2030-01-01").cast("timestamp"))
+    late.write.mode("append").parquet(f"{root}/product_sales.parquet")
+    got = refresh.refresh_health_score(spark, root, state).toPandas()
+    after = counted()
+    assert len(before) > 20 and 1 <= sum(before[b] != after[b] for b in before) <= 3
+    assert not oracle.mismatches(got, health.supermarket_health(spark, root).toPandas(), SCORED)
 
 
 def test_stored_tables_are_found_on_other_file_systems(spark, data_root, scratch_dir):
@@ -110,5 +141,5 @@ def test_load_times_keep_their_microseconds(spark, scratch_dir):
     spark.createDataFrame([(day, 1.0, loaded[0]), (day, 2.0, loaded[1])], SCHEMAS["market_summary"]).write.parquet(f"{scratch_dir}/summary")
     spark.createDataFrame([], SCHEMAS["product_sales"]).write.parquet(f"{scratch_dir}/detail")
     jobs.run_to_end(jobs.start_health_score(spark, f"{scratch_dir}/detail", f"{scratch_dir}/summary", f"{scratch_dir}/out"))
-    assert sorted(r.ingested_at for r in spark.read.parquet(f"{scratch_dir}/out/summary").collect()) == loaded
-    assert [r.marketvalue for r in jobs.scores_table(spark, f"{scratch_dir}/out").collect()] == [2.0]
+    assert [r.ingested_at for r in sinks.current_table(spark, f"{scratch_dir}/out/totals").collect()] == loaded[1:]
+    assert [r.marketvalue for r in score_store.scores_table(spark, f"{scratch_dir}/out").collect()] == [2.0]

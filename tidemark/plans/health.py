@@ -101,7 +101,15 @@ def score_components(detail: DataFrame, totals: DataFrame, preset: HealthPreset,
     panel = preset.panel(layout, series_keys)
     used = I.used_rows(detail.select(*series_keys, preset.entity, preset.date, preset.value,
                                      *preset.tiebreak), panel)
-    daily = (I.daily_panel_indicators(used, panel, windows)
+    counts = I.daily_panel_counts(I.entity_rows(used, panel, baseline=windows.baseline, mean=False), panel)
+    return components_from_counts(counts, totals, preset, windows, series_keys)
+
+
+def components_from_counts(counts: DataFrame, totals: DataFrame, preset: HealthPreset,
+                           windows: I.Windows = I.DEFAULT_WINDOWS,
+                           series_keys: tuple[str, ...] = ()) -> DataFrame:
+    """The same from the detail's daily counts, as ``indicators.daily_panel_counts`` gives them."""
+    daily = (I.with_daily_indicators(counts, series_keys, preset.date, windows)
              .select(*series_keys, F.col(preset.date).alias(preset.summary_date),
                      "ratio_uptrend", "breadth_index", "activity_index"))
     if not series_keys:

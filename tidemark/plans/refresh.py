@@ -1,53 +1,49 @@
 """Scheduled incremental refresh of a stored health score table.
 
-Each run takes the detail and daily-total rows loaded since the previous run
-(by load time, up to the latest load seen when the run starts), stores them
-beside the rows of earlier runs, revises the score table and only then
-records the new high-water marks. Each table has its own mark, as one feed may lag
-behind the other. A run stopped part way leaves the marks where they were; the
-rerun replaces the stopped run's stored rows (they are keyed by the mark they
-started from), so nothing is lost or doubled.
-
-A late row can change every later date through the rolling windows, so the
-score is recomputed from all stored rows and upserted: rows whose values did
-not change keep their stamp, changed rows get the run's time, dates that are
-gone are removed.
+Each run takes the detail and daily-total rows loaded since the previous run, stores them
+(see ``tidemark.streaming.score_store``), revises the score table and only then records how
+far it came. Each table has its own mark, as one feed may lag behind the other.
+
+A load may arrive in several files with a run between them. So a run starts at the newest
+instant that the last one saw, that instant included, and keeps rows of its own newest
+instant apart: the next run reads them again and takes them instead.
+
+A run stopped part way leaves the record as it was. What it stored is named nowhere and never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import health
 from tidemark.sources import sinks
-from tidemark.sources.tables import SCHEMAS, read_table
-from tidemark.streaming import jobs, stores
+from tidemark.sources.tables import read_table
+from tidemark.streaming import score_store, stores
+
+PROGRESS = "detail_mark timestamp, summary_mark timestamp, settled array<string>, newest string"
 
 
-def high_water(spark: SparkSession, state: str) -> dict[str, datetime]:
-    """Per table, the load instant up to which its rows have been taken; none before the first run."""
+def progress(spark: SparkSession, state: str) -> Row:
+    """How far the runs came: the newest load instants taken, and the stored batches that count.
+
+    ``settled`` batches stay; ``newest`` holds the rows of the last run's newest instant.
+    """
     stored = sinks.current_table(spark, f"{state}/progress")
-    return {} if stored is None else {r.table: r.high_water for r in stored.collect()}
+    return Row(detail_mark=None, summary_mark=None, settled=[], newest=None) if stored is None else stored.first()
 
 
-def _store_new(spark: SparkSession, root: str, state: str, table: str, loaded_at: str,
-               mark: datetime | None, upto: datetime | None) -> datetime | None:
-    """Store the table's rows loaded after ``mark``; returns the table's next mark."""
-    rows = read_table(spark, root, table)
+def _loaded(rows: DataFrame, loaded_at: str, mark: datetime | None, upto: datetime | None) -> tuple[DataFrame, datetime | None]:
+    """The rows loaded from ``mark`` on, and their newest instant; rows loaded from now on are left to the next run."""
     if mark is not None:
-        rows = rows.where(F.col(loaded_at) > F.lit(mark))
+        rows = rows.where(F.col(loaded_at) >= F.lit(mark))
     if upto is not None:
         rows = rows.where(F.col(loaded_at) <= F.lit(upto))
-    newest = rows.select(F.max(loaded_at)).first()[0]
-    if newest is None:
-        return mark
-    # Rows loaded while the run goes on are left to the next one.
-    run_key = "start" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
-    stores.put_batch(rows.where(F.col(loaded_at) <= F.lit(newest)), f"{state}/{table}", run_key)
-    return newest
+    newest = rows.agg(F.max(loaded_at)).first()[0]
+    return rows.where(F.col(loaded_at) <= F.lit(newest)), newest
 
 
 def refresh_health_score(spark: SparkSession, root: str, state: str,
@@ -59,16 +55,22 @@ def refresh_health_score(spark: SparkSession, root: str, state: str,
     ``upto`` caps the load instants taken in this run (default: the latest load of
     each table present when the run starts).
     """
-    marks = high_water(spark, state)
-    tables = {preset.detail: preset.detail_loaded_at, preset.summary: preset.loaded_at}
-    for table, loaded_at in tables.items():
-        marks[table] = _store_new(spark, root, state, table, loaded_at, marks.get(table), upto)
+    past = progress(spark, state)
+    settled, newest, run = list(past.settled), past.newest, uuid.uuid4().hex
+    rows, detail_mark = _loaded(read_table(spark, root, preset.detail), preset.detail_loaded_at, past.detail_mark, upto)
+    if detail_mark is not None:
+        last = F.col(preset.detail_loaded_at) == F.lit(detail_mark)
+        score_store.put_detail(rows, state, preset, F.when(last, f"{run}-newest").otherwise(run))
+        settled, newest = [*settled, run], f"{run}-newest"
+        detail = score_store.stored_detail(spark, state, preset, [*settled, newest])
+        touched = detail.where(F.col(stores.BATCH).isin(run, newest)).select(score_store.BUCKET).distinct().collect()
+        score_store.recount(detail, [r[0] for r in touched], state, preset)
+    totals, summary_mark = _loaded(read_table(spark, root, preset.summary), preset.loaded_at, past.summary_mark, upto)
+    score_store.merge_totals(totals, state, preset)
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    detail, summary = (stores.read_batches(spark, f"{state}/{t}", SCHEMAS[t]) for t in tables)
-    jobs.refresh_scores(spark, detail, summary, preset, f"{state}/scores", since, stamp)
-    sinks.replace_table(spark.createDataFrame(list(marks.items()), "table string, high_water timestamp"),
-                        f"{state}/progress")
-    return jobs.scores_table(spark, state, preset)
+    score_store.update_scores(spark, state, preset, since, stamp)
+    sinks.replace_table(spark.createDataFrame([(detail_mark or past.detail_mark, summary_mark or past.summary_mark, settled, newest)], PROGRESS), f"{state}/progress")
+    return score_store.scores_table(spark, state, preset)
 
 
 def health_score_refresh(spark: SparkSession, root: str, state: str | None = None,

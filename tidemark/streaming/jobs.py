@@ -19,8 +19,6 @@ results that depend on them.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.plans import form, health, loads, quality
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS, read_stream
-from tidemark.streaming import stores
+from tidemark.streaming import score_store, stores
 
 TEAM_BUCKETS = 32
 
@@ -140,27 +138,15 @@ def team_form_table(spark: SparkSession, target: str) -> DataFrame:
 
 # Health score -------------------------------------------------------------
 
-def refresh_scores(spark: SparkSession, detail: DataFrame, summary: DataFrame,
-                   preset: health.HealthPreset, scores_path: str, since,
-                   stamp) -> None:
-    """Recompute the domain's score from the stored rows and upsert the score table."""
-    fresh = health.health_score_from(detail, summary, preset, since, datetime(1970, 1, 1))
-    fresh = fresh.drop(preset.created)
-    stores.upsert_scores(spark, fresh, scores_path, preset.summary_date,
-                         [preset.score, preset.total, "rsi"], preset.created, stamp)
-
-
 def start_health_score(spark: SparkSession, detail_source: str, summary_source: str,
                        target: str, preset: health.HealthPreset = health.SUPERMARKET,
                        since=health.DEFAULT_SINCE, available_now: bool = True,
                        files_per_batch: int | None = None) -> StreamingQuery:
     """The domain's score from detail and daily-total rows arriving as two streams.
 
-    Both streams are read as one (a tagged union of their rows), so every
-    micro-batch sees a consistent pair of stores before the score is revised.
+    Both streams are read as one (a tagged union of their rows). A micro-batch reads the stored
+    detail of those buckets of entities only that its own rows touch; see ``score_store``.
     """
-    detail_path, summary_path = f"{target}/detail", f"{target}/summary"
-    scores_path = f"{target}/scores"
     dcols = [f.name for f in SCHEMAS[preset.detail].fields]
     scols = [f.name for f in SCHEMAS[preset.summary].fields]
 
@@ -171,22 +157,16 @@ def start_health_score(spark: SparkSession, detail_source: str, summary_source:
     stream = details.unionByName(totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for kind, path in (("detail", detail_path), ("summary", summary_path)):
-            rows = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
-            stores.put_batch(rows, path, batch_id)
-        detail = stores.read_batches(spark, detail_path, SCHEMAS[preset.detail])
-        summary = stores.read_batches(spark, summary_path, SCHEMAS[preset.summary])
-        refresh_scores(spark, detail, summary, preset, scores_path, since, F.current_timestamp())
+        score_store.put_detail(batch.where("detail is not null").select("detail.*"), target, preset, str(batch_id))
+        detail = score_store.stored_detail(spark, target, preset)
+        touched = [r[0] for r in detail.where(F.col(stores.BATCH) == str(batch_id)).select(score_store.BUCKET).distinct().collect()]
+        score_store.recount(detail, touched, target, preset)
+        score_store.merge_totals(batch.where("summary is not null").select("summary.*"), target, preset)
+        score_store.update_scores(spark, target, preset, since, F.current_timestamp())
 
     return _start(stream, handle, f"{target}/_checkpoint", available_now)
 
 
-def scores_table(spark: SparkSession, target: str,
-                 preset: health.HealthPreset = health.SUPERMARKET) -> DataFrame:
-    return sinks.current_table(spark, f"{target}/scores").select(*preset.columns).orderBy(
-        preset.summary_date)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until a query started with ``available_now`` has processed all input."""
     query.awaitTermination()
