@@ -47,6 +47,7 @@ CASES = {
     "top_form_teams": (form.top_form_teams, form.TOP_FORM_TEAMS_SQL),
     "team_season_summary": (form.team_season_summary, form.TEAM_SEASON_SUMMARY_SQL),
     "unknown_team_references": (form.unknown_team_references, form.UNKNOWN_TEAM_REFERENCES_SQL),
+    "match_results_as_named": (form.match_results_as_named, form.MATCH_RESULTS_AS_NAMED_SQL),
     "duplicate_team_ids": (form.duplicate_team_ids, form.DUPLICATE_TEAM_IDS_SQL),
     "late_arrival_profile": (quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
     "hot_entities": (quality.hot_entities, quality.HOT_ENTITIES_SQL),

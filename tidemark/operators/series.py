@@ -167,15 +167,29 @@ def rsi_from(avg_gain: str | Column, avg_loss: str | Column) -> Column:
              .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l)))
 
 
+def merged_copies(new: DataFrame, stored: DataFrame | None, copies: str = "copies") -> DataFrame:
+    """Each different row of ``new`` and ``stored`` once, with its number of ``copies``.
+
+    ``stored`` is an earlier result of this function. The larger number counts, as new rows may be
+    delivered again together with the old ones.
+    """
+    counted = new.groupBy(*new.columns).agg(F.count(F.lit(1)).alias(copies))
+    if stored is None:
+        return counted
+    return counted.unionByName(stored.select(counted.columns)).groupBy(*new.columns).agg(F.max(copies).alias(copies))
+
+
 def latest_per_key(df: DataFrame, keys: Seq[str], loaded_at: str,
-                   carry: Seq[str], count_as: str | None = None) -> DataFrame:
+                   carry: Seq[str], count_as: str | None = None, copies: str | None = None) -> DataFrame:
     """One row per key: the values of the row with the latest ``loaded_at``.
 
+    ``count_as`` names a column for the key's number of rows; a row counts as many as its ``copies`` say.
+
     A single aggregate with map-side combine, so repeated keys never gather in
     one task before they are reduced.
     """
     latest = F.max(F.struct(F.col(loaded_at).alias("_at"), *[F.col(c) for c in carry])).alias("_latest")
-    aggs = [latest] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    aggs = [latest] + ([(F.sum(copies) if copies else F.count(F.lit(1))).alias(count_as)] if count_as else [])
     res = df.groupBy(*keys).agg(*aggs)
     cols = [*keys, *[F.col("_latest")[c].alias(c) for c in carry]]
     if loaded_at not in carry:

@@ -210,6 +210,34 @@ def team_form_current_names(spark: SparkSession, root: str, since=DEFAULT_SINCE,
                         layout)
 
 
+def registration_spans(teams: DataFrame) -> DataFrame:
+    """(team_id, team_name, country, from_day, to_day): when each registration was a team's latest.
+
+    Days are UTC and ``to_day`` is not included. The first registration also stands for all days before
+    it, so it has no ``from_day``; the last has no ``to_day``.
+    """
+    w = Window.partitionBy("team_id").orderBy("updated_at", "team_name", "country")
+    day = E.utc_date("updated_at")
+    return (teams.select("team_id", "team_name", "country", F.when(F.row_number().over(w) > 1, day).alias("from_day"),
+                         F.lead(day).over(w).alias("to_day"))
+                 .where("from_day is null or to_day is null or from_day < to_day"))
+
+
+def match_results_as_named(spark: SparkSession, root: str) -> DataFrame:
+    """Every match once, with both teams' names and countries as registered on match day."""
+    matches = read_table(spark, root, "football_matches").dropDuplicates(["match_id"])
+    spans = registration_spans(read_table(spark, root, "football_teams"))
+    for side in ("home", "away"):
+        named = spans.select(F.col("team_id").alias(f"{side}_team"), F.col("team_name").alias(f"{side}_name"),
+                             F.col("country").alias(f"{side}_country"), "from_day", "to_day").alias("span")
+        day = F.col("match_date")
+        then = (F.col("span.from_day").isNull() | (day >= F.col("span.from_day"))) & (F.col("span.to_day").isNull() | (day < F.col("span.to_day")))
+        own = F.col(f"match.{side}_team") == F.col(f"span.{side}_team")
+        matches = matches.alias("match").join(named, own & then, "left").select("match.*", f"{side}_name", f"{side}_country")
+    return matches.select("match_id", "competition", "season", "match_date", "home_team", "home_name", "home_country",
+                          "away_team", "away_name", "away_country", "home_goals", "away_goals", "status")
+
+
 # The same queries stated in plain SQL (DuckDB dialect) over the raw tables,
 # used to check the Spark plans on small data.
 
@@ -301,3 +329,21 @@ DUPLICATE_TEAM_IDS_SQL = """
 SELECT team_id, count(*) AS row_count, count(DISTINCT team_name) AS name_variants,
        count(DISTINCT lower(trim(team_name))) <= 1 AS same_name_folded
 FROM football_teams GROUP BY team_id HAVING count(*) > 1 ORDER BY team_id"""
+
+MATCH_RESULTS_AS_NAMED_SQL = """
+WITH regs AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY updated_at, team_name, country NULLS FIRST) AS n
+  FROM football_teams),
+matches AS (SELECT DISTINCT ON (match_id) * FROM football_matches),
+picked AS (
+  SELECT m.match_id, s.side, coalesce(max(r.n) FILTER (timezone('UTC', r.updated_at)::DATE <= m.match_date), 1) AS n
+  FROM matches m, (VALUES ('home'), ('away')) s(side), regs r
+  WHERE r.team_id = CASE s.side WHEN 'home' THEN m.home_team ELSE m.away_team END
+  GROUP BY m.match_id, s.side)
+SELECT m.match_id, competition, season, match_date, home_team, h.team_name AS home_name, h.country AS home_country,
+       away_team, a.team_name AS away_name, a.country AS away_country, home_goals, away_goals, status
+FROM matches m
+LEFT JOIN picked ph ON ph.match_id = m.match_id AND ph.side = 'home'
+LEFT JOIN regs h ON h.team_id = m.home_team AND h.n = ph.n
+LEFT JOIN picked pa ON pa.match_id = m.match_id AND pa.side = 'away'
+LEFT JOIN regs a ON a.team_id = m.away_team AND a.n = pa.n"""

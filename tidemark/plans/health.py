@@ -28,6 +28,7 @@ from tidemark.functions import expressions as E
 from tidemark.operators import indicators as I
 from tidemark.operators import series as R
 from tidemark.operators.sequence import DEFAULT_LAYOUT, Layout
+from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
 
 DEFAULT_SINCE = date(2015, 1, 1)
@@ -256,11 +257,9 @@ def score_revisions(spark: SparkSession, root: str, cutoff_a=None, cutoff_b=None
              .orderBy(key))
 
 
-def health_scores_all_domains(spark: SparkSession, root: str, since=DEFAULT_SINCE,
-                              load_time: datetime | None = None,
-                              domains: Seq[str] = ("hospital", "hospital_fact", "restaurant",
-                                                   "supermarket")) -> DataFrame:
-    """All domains in one table keyed by (domain, day), sharing one load time."""
+def domain_scores(spark: SparkSession, root: str, since=DEFAULT_SINCE, load_time: datetime | None = None,
+                  domains: Seq[str] = tuple(PRESETS)) -> DataFrame:
+    """The scores of several domains, keyed by (domain, day), with their ranked components and one load time."""
     stamp = E.load_timestamp(load_time)
     parts = []
     for name in domains:
@@ -269,11 +268,33 @@ def health_scores_all_domains(spark: SparkSession, root: str, since=DEFAULT_SINC
         comp = score_components(read_table(spark, root, p.detail), totals, p)
         parts.append(comp.select(F.lit(name).alias("domain"), F.col(p.summary_date).alias("day"),
                                  F.col("score").alias("health_score"),
-                                 F.col(p.total).cast("double").alias("total"), "rsi"))
+                                 F.col(p.total).cast("double").alias("total"), "rsi",
+                                 *[f"rank_{c}" for c in I.SCORE_COMPONENTS]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("created_at", stamp).orderBy("domain", "day")
+    return out.withColumn("created_at", stamp)
+
+
+def write_health_scores(spark: SparkSession, root: str, target: str, since=DEFAULT_SINCE, load_time: datetime | None = None,
+                        domains: Seq[str] = tuple(PRESETS)) -> DataFrame:
+    """Score ``domains`` and store them in the table at ``target``, which is returned.
+
+    The table is keyed by domain and day. A run replaces the rows of its own domains and keeps the others'.
+    """
+    fresh = domain_scores(spark, root, since, load_time, domains).select("domain", "day", "health_score", "total", "rsi", "created_at")
+    stored = sinks.current_table(spark, target)
+    if stored is not None:
+        fresh = fresh.unionByName(stored.where(~F.col("domain").isin(list(domains))).select(fresh.columns))
+    sinks.replace_table(fresh, target)
+    return sinks.current_table(spark, target)
+
+
+def health_scores_all_domains(spark: SparkSession, root: str, since=DEFAULT_SINCE,
+                              load_time: datetime | None = None, target: str | None = None) -> DataFrame:
+    """Score all domains in one run and read the stored table; without a ``target`` it lies in a new folder."""
+    target = target or sinks.run_folder(spark, "health-scores")
+    return write_health_scores(spark, root, target, since, load_time).orderBy("domain", "day")
 
 
 def scores_within(detail: DataFrame, key: str, preset: HealthPreset, since=DEFAULT_SINCE,

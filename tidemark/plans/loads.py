@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import expressions as E
+from tidemark.operators import series as R
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS, read_table
 
@@ -136,18 +137,18 @@ def quarantine_summary(df: DataFrame, rules: LoadRules) -> DataFrame:
 
 
 def write_load(spark: SparkSession, root: str, rules: LoadRules, target: str) -> dict[str, str]:
-    """Store valid rows (partitioned by month) and quarantined rows under ``target``.
+    """Store valid rows and quarantined rows under ``target``; returns the folders of both tables.
 
-    Both tables are replaced as a whole, so a rerun gives the same tables.
+    Both tables are replaced as a whole, so a rerun gives the same tables, and a stop part way leaves
+    the earlier ones. Valid rows are partitioned by month and sorted by date: a folder for each
+    day would hold files too small to read well, and within a month the files' own statistics skip other days.
     """
     raw = read_table(spark, root, rules.table)
-    valid_path, bad_path = f"{target}/valid", f"{target}/quarantine"
     # one task a month (or several, if it is large) writes that month's file
     month = F.date_format(rules.date, "yyyy-MM")
-    valid = valid_rows(raw, rules).withColumn("month", month).hint("rebalance", "month")
-    sinks.overwrite_table(valid, valid_path, ["month"])
-    sinks.overwrite_table(quarantine_rows(raw, rules), bad_path)
-    return {"valid": valid_path, "quarantine": bad_path}
+    valid = valid_rows(raw, rules).withColumn("month", month).hint("rebalance", "month").sortWithinPartitions("month", rules.date)
+    return {"valid": sinks.replace_table(valid, f"{target}/valid", ["month"]),
+            "quarantine": sinks.replace_table(quarantine_rows(raw, rules), f"{target}/quarantine")}
 
 
 def loaded(spark: SparkSession, root: str, rules: LoadRules) -> DataFrame:
@@ -191,15 +192,17 @@ def quarantine_product_sales(spark: SparkSession, root: str) -> DataFrame:
 TEAM_COLUMNS = ["team_id", "team_name", "country", "founded_year", "updated_at"]
 
 
-def current_teams(teams: DataFrame) -> DataFrame:
+def current_teams(teams: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per team id: the latest registration; on equal times the first name wins.
 
+    ``versions`` counts the team's rows, each as many times as its ``copies`` say.
+
     One aggregate: the minimum of (negated time, name, row) picks the winner.
     """
     pick = F.min(F.struct(
         (-F.unix_micros("updated_at")).alias("_t"), F.col("team_name").alias("_n"),
         *[F.col(c) for c in TEAM_COLUMNS if c != "team_id"])).alias("_row")
-    return (teams.groupBy("team_id").agg(pick, F.count(F.lit(1)).alias("versions"))
+    return (teams.groupBy("team_id").agg(pick, (F.sum(copies) if copies else F.count(F.lit(1))).alias("versions"))
                  .select("team_id", *[F.col(f"_row.{c}").alias(c) for c in TEAM_COLUMNS[1:]],
                          "versions"))
 
@@ -213,17 +216,15 @@ def load_football_teams(spark: SparkSession, root: str) -> DataFrame:
 def upsert_teams(spark: SparkSession, root: str, target: str) -> str:
     """Merge the registrations under ``root`` into the stored registrations at ``target``.
 
-    Every distinct registration is kept (``target/registrations``); the current
-    dimension (``target/current``) is rebuilt from them, so a later
-    registration replaces an earlier one and a rerun changes nothing. Returns the
-    folder of the current dimension.
+    Every registration is kept with the number of rows it came in (``target/registrations``); the
+    current dimension (``target/current``) is rebuilt from them, so a later registration replaces an
+    earlier one. Of the stored and the new number the larger counts, so a rerun changes nothing. Returns
+    the folder of the current dimension.
     """
     regs_path, current_path = f"{target}/registrations", f"{target}/current"
     new = read_table(spark, root, "football_teams").select(*TEAM_COLUMNS)
-    stored = sinks.current_table(spark, regs_path)
-    merged = new if stored is None else stored.select(*TEAM_COLUMNS).unionByName(new)
-    registrations = sinks.replace_table(merged.distinct(), regs_path)
-    return sinks.replace_table(current_teams(spark.read.parquet(registrations)), current_path)
+    registrations = sinks.replace_table(R.merged_copies(new, sinks.current_table(spark, regs_path)), regs_path)
+    return sinks.replace_table(current_teams(spark.read.parquet(registrations), "copies"), current_path)
 
 
 def registration_history(teams: DataFrame) -> DataFrame:

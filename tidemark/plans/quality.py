@@ -106,10 +106,10 @@ def daily_detail_totals(spark: SparkSession, root: str) -> DataFrame:
     return detail_totals_of(lines).orderBy("saledate")
 
 
-def latest_totals_of(summary: DataFrame) -> DataFrame:
+def latest_totals_of(summary: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per date from the latest load, even when its value is NULL."""
     latest = R.latest_per_key(summary, ["saledate"], "ingested_at", ["marketvalue"],
-                              count_as="_loads")
+                              count_as="_loads", copies=copies)
     return latest.select("saledate", "marketvalue", "ingested_at",
                          (F.col("_loads") - 1).alias("restated"))
 
@@ -123,7 +123,7 @@ def latest_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 def upsert_daily_totals(spark: SparkSession, root: str, target: str) -> str:
     """Merge the loads under ``root`` into the stored loads at ``target``.
 
-    The distinct loads are the table of record (``target/loads``); the current
+    The different loads, each with its number of rows, are the table of record (``target/loads``); the current
     table (``target/current``) is rebuilt from them, so a later load replaces an
     earlier one and a rerun on the same input changes nothing. Returns the folder of
     the current table.
@@ -131,10 +131,8 @@ def upsert_daily_totals(spark: SparkSession, root: str, target: str) -> str:
     loads_path, current_path = f"{target}/loads", f"{target}/current"
     cols = ["saledate", "marketvalue", "ingested_at"]
     new = read_table(spark, root, "market_summary").select(*cols)
-    stored = sinks.current_table(spark, loads_path)
-    merged = new if stored is None else stored.select(*cols).unionByName(new)
-    loads = sinks.replace_table(merged.distinct(), loads_path)
-    return sinks.replace_table(latest_totals_of(spark.read.parquet(loads)), current_path)
+    loads = sinks.replace_table(R.merged_copies(new, sinks.current_table(spark, loads_path)), loads_path)
+    return sinks.replace_table(latest_totals_of(spark.read.parquet(loads), "copies"), current_path)
 
 
 def summary_detail_reconciliation(spark: SparkSession, root: str) -> DataFrame:

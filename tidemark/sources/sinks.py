@@ -30,14 +30,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``; a rerun replaces, it never appends twice."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; the others stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -61,7 +53,7 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in _listed(spark, path) if n.startswith("version-"))
 
 
-def replace_table(df: DataFrame, path: str) -> str:
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``path``; returns the version's folder.
 
     Earlier versions stay as they are, so ``df`` may read the current one, and a stop part way
@@ -69,7 +61,7 @@ def replace_table(df: DataFrame, path: str) -> str:
     """
     seen = _versions(df.sparkSession, path)
     folder = f"{path}/version-{int(seen[-1].split('-')[1]) + 1 if seen else 0:010d}"
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by or []).parquet(folder)
     return folder
 
 
