@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, GreaterThan
 
 from tidemark.llm import warc
@@ -39,6 +40,15 @@ def test_filters_reach_the_reader(spark, scratch_dir):
     assert reader.wanted == {"record_type": {"revisit"}}
 
 
+def test_content_types_are_those_of_the_payload(spark, scratch_dir):
+    path = f"{scratch_dir}/archives"
+    warc.write_pages(spark.createDataFrame(ROWS, SCHEMA), path)
+    every = warc.read_warc(spark, path, "record_id string, content_type string")
+    kinds = {r.content_type for r in every.collect()} - {None}
+    assert kinds and all(every.where(F.col("content_type") == k).count() == sum(r.content_type == k for r in every.collect()) for k in kinds)
+    assert every.where("content_type = 'application/http; msgtype=response'").count() == 0
+
+
 def test_reads_plain_and_member_wise_compressed_files(spark, scratch_dir):
     record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nContent-Type: text/plain\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     with open(f"{scratch_dir}/a.warc", "wb") as f:

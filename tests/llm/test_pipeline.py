@@ -30,3 +30,18 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch_dir):
     final = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in final.collect()} <= set(kept)
     assert final.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_documents_that_share_an_id_or_have_none(spark, scratch_dir):
+    rng = random.Random(4)
+    sentence = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n))
+    item, a, b, c, d = sentence(30), *(sentence(80) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, a), (1, b), (1, b), (None, c), (None, c), (None, f"{d} {item}"), (2, f"{d} {item} {a}"), (3, c), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.one_of_each(spark, docs, scratch_dir)
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept.collect()) == sorted([(1, a), (1, b), (3, c), (0, f"{d} {item}"), (2, f"{d} {item} {a}"), (0, "")])
+    clean = corpus_pipeline.decontaminated(spark, docs, scratch_dir)
+    assert sorted(((r.doc_id or 0), r.text or "") for r in clean.collect()) == sorted(((i or 0), t or "") for i, t in rows if item not in (t or ""))
+    for stage in (corpus_pipeline.one_of_each, corpus_pipeline.decontaminated):
+        assert stage(spark, docs.limit(0), scratch_dir).count() == 0

@@ -20,9 +20,11 @@ import numpy as np
 WORDS = 1_000_000
 #: Characters of texts whose words are looked up at a time.
 BATCH_BYTES = 1 << 20
-by_rule = re.compile(r"\s*\S+|\s+").findall
+#: White space as Unicode has it. Python also counts the separators U+001C to U+001F, tokenizers don't.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+by_rule = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 #: White space of more than one character, or at either end of a text.
-PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a \u00a0 \u00a0 b \u2003c\n "
+PROBE = "It's  one, two.\tThree\n\nfour 5,000. <|endoftext|> x ,y.. É1 #a \u00a0 \u00a0 b \u2003c a-\x1cb\n "
 FIRST = "\0"
 #: Stands between words that are encoded in one call, and how many are: each call costs as much as a few words.
 BETWEEN, TOGETHER = "\x01", 128

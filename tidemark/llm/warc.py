@@ -84,7 +84,8 @@ def read_warc(spark: SparkSession, path: str, schema: str = SCHEMA) -> DataFrame
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI or local path, and the path on it."""
+    """The file system of a URI or local path, and the path on it. ``s3a`` and ``s3n`` are Hadoop's names for S3."""
+    path = re.sub(r"^s3[an]:", "s3:", path)
     return fs.FileSystem.from_uri(path) if re.match(r"\w[\w+.-]+:", path) else (fs.LocalFileSystem(), path)
 
 
@@ -177,7 +178,7 @@ def records(stream, wanted: dict[str, set[str]], with_payload: bool) -> Iterator
         fields = header(stream)
         left = int(fields.get("content-length", 0))
         row = {c: fields.get(h) for c, h in HEADERS.items()}
-        if all(row[c] in v for c, v in wanted.items()):
+        if all(row[c] in v for c, v in wanted.items() if c != "content_type"):
             full = None
             if "application/http" in (row["content_type"] or ""):
                 counted = Counted(stream)
@@ -185,11 +186,13 @@ def records(stream, wanted: dict[str, set[str]], with_payload: bool) -> Iterator
                 left -= counted.read_bytes
                 full = inner.get("content-length") if row["record_type"] == "revisit" else None
                 row["content_type"] = inner.get("content-type")
-            row["payload_bytes"] = int(full) if full else left
-            if with_payload:
-                row["payload"] = stream.read(left)
-                left = 0
-            yield row
+            # the payload's own type is known only now
+            if row["content_type"] in wanted.get("content_type", {row["content_type"]}):
+                row["payload_bytes"] = int(full) if full else left
+                if with_payload:
+                    row["payload"] = stream.read(left)
+                    left = 0
+                yield row
         skip(stream, left)
 
 
