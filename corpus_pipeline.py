@@ -24,21 +24,23 @@ def fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, null ids last.
 
-    Of rows that repeat this id one stays. Rows without an id stay, as nothing names them.
+    Different texts that share an id are different documents. Of rows equal in id and text one stays.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    found = docs.join(first, "doc_id", "left_semi")
-    one = found.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))).where("_copy = 1")
-    return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    own = docs.withColumn("_own", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    groups = simhash.near_duplicates(own, id_col="_own", shingle_words=4, max_distance=4)
+    found = own.join(groups.where("id = component").select(F.col("id").alias("_own")).distinct(), "_own", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("_own").orderBy("_own"))
+    return found.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no copy of a benchmark item."""
-    leaks = stored(decontamination.contaminated(docs, read(spark, sf_dir, "benchmark")).select(F.col("id").alias("doc_id")).distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no copy of a benchmark item. A hash of id and text names a document, so one without an id can go too."""
+    own = docs.withColumn("_own", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    found = decontamination.contaminated(own, read(spark, sf_dir, "benchmark"), id_col="_own")
+    leaks = stored(found.select(F.col("id").alias("_own")).distinct(), "leaks")
+    return own.join(leaks, "_own", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
