@@ -29,7 +29,7 @@ from tidemark.sources.sinks import stable
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(b"\t" + BREAKS, b" " + b"." * len(BREAKS))
 #: Bytes of text whose phrases are counted together before they leave a task.
-CHUNK = 8 << 20
+CHUNK = 4 << 20
 #: Bits of a filter for each phrase in it, and the most that one has (128 MB). A fuller filter lets more through, nothing is lost.
 BITS_EACH, MOST_BITS = 16, 30
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -50,17 +50,15 @@ def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     These are the different words with their hashes, and the text as places among them. The first word is a full stop. It stands before each run of words.
     """
-    def rows() -> pa.RecordBatch:
-        words, hashes, ids = [], [], []
+    def rows() -> Iterator[pa.RecordBatch]:
         for lang, texts in held.items():
             place: defaultdict[bytes, int] = defaultdict(count().__next__)
             tokens = b".".join([b"", *texts]).replace(b".", b" . ").split()
-            ids.append(np.fromiter(map(place.__getitem__, tokens), np.int32, len(tokens)))
-            words.append(list(place))
+            ids = np.fromiter(map(place.__getitem__, tokens), np.int32, len(tokens))
             seed = xxhash.xxh64_intdigest(lang)
-            hashes.append(np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in place), np.uint64, len(place)).view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(words, pa.list_(pa.binary())), pa.array(hashes, pa.list_(pa.int64())), pa.array(ids, pa.list_(pa.int32()))],
-                                          names=["lang", "words", "hashes", "ids"])
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in place), np.uint64, len(place)).view(np.int64)
+            columns = [pa.array([lang]), pa.array([list(place)], pa.list_(pa.binary())), pa.array([hashes]), pa.array([ids])]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "hashes", "ids"])
 
     held: defaultdict[str, list[bytes]] = defaultdict(list)
     size = 0
@@ -70,11 +68,10 @@ def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held[lang].append(part)
                 size += len(part)
                 if size > CHUNK:
-                    yield rows()
+                    yield from rows()
                     held.clear()
                     size = 0
-    if held:
-        yield rows()
+    yield from rows()
 
 
 def values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
