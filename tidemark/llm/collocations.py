@@ -32,6 +32,8 @@ PLAIN = bytes.maketrans(b"\t" + BREAKS, b" " + b"." * len(BREAKS))
 CHUNK = 4 << 20
 #: Bits of a filter for each phrase in it, and the most that one has (128 MB). A fuller filter lets more through, nothing is lost.
 BITS_EACH, MOST_BITS = 16, 30
+#: Bits of a phrase's hash that are shuffled to count it. Phrases that share them may let more through, nothing is lost.
+KEY_BITS = 48
 STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Phrases of one language that are ranked by one task.
 RANKED = 1_000_000
@@ -115,7 +117,7 @@ def phrase_filter(frequent: DataFrame) -> Broadcast[np.ndarray]:
         if parts:
             yield pa.RecordBatch.from_pydict({"part": list(parts), "octets": [np.packbits(x, bitorder="little").tobytes() for x in parts.values()]})
 
-    place = F.shiftrightunsigned("key", 64 - bits)
+    place = F.shiftright("key", KEY_BITS - bits)
     known = np.zeros(1 << bits - 3, np.uint8)
     for part, octets in frequent.select(place.alias("place")).repartition(F.shiftright("place", low)).mapInArrow(pack, "part long, octets binary").toLocalIterator():
         known[part << low - 3:part + 1 << low - 3] |= np.frombuffer(octets, np.uint8)
@@ -130,7 +132,7 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
         known = [f.value for f in filters]
         for hashes, ids in values(batches):
             *_, (_, found, _) = runs(hashes.view(np.uint64), ids, known)
-            key, n = np.unique(found, return_counts=True)
+            key, n = np.unique(found >> np.uint64(64 - KEY_BITS), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
