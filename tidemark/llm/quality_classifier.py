@@ -8,19 +8,21 @@ of good quality and not toxic.
 
 The text view has shares of symbols, capitals and repetitions, and the evidence of single
 words: how much more often a word, or its beginning, occurs in unfit than in fit documents.
-Training reads bounded samples; every document is scored.
+The given labels are a bounded sample. The labels that the classifiers exchange are sought
+among all other documents, and every document is scored.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
@@ -31,7 +33,7 @@ BUCKETS, WORDS = 1 << 20, 700_000
 #: Lengths of the beginnings of a word that count beside the whole word.
 STARTS = (4, 5, 6)
 STRIP = b".,;:!?\"'()[]%&*#$|"
-#: Hash buckets of the metadata's values.
+#: Metadata values with a weight of their own: those that most labelled documents have.
 META = 64
 
 
@@ -102,11 +104,16 @@ def text_view(texts: list[bytes | None], odds: np.ndarray, known: dict[bytes, fl
     return np.minimum(out, 10)
 
 
-def meta_view(meta: pd.DataFrame) -> np.ndarray:
-    """One hashed indicator for each metadata value."""
-    out = np.zeros((len(meta), META))
-    for c in meta.columns:
-        out[np.arange(len(meta)), [zlib.crc32(f"{c}={v}".encode()) % META for v in meta[c]]] = 1
+def value_numbers(meta: pd.DataFrame) -> dict[tuple[str, str | None], int]:
+    """Numbers the most frequent metadata values from 1; the others, which few labels or none tell about, are 0."""
+    seen = Counter((c, v) for c in meta.columns for v in meta[c])
+    return {value: i for i, (value, _) in enumerate(sorted(seen.items(), key=lambda kv: (-kv[1], str(kv[0])))[:META], 1)}
+
+
+def meta_view(numbers: np.ndarray) -> np.ndarray:
+    """An indicator for each numbered metadata value."""
+    out = np.zeros((len(numbers), META + 1))
+    out[np.arange(len(numbers))[:, None], numbers] = 1
     return out
 
 
@@ -139,95 +146,125 @@ class Logistic:
         return np.clip(self.design((x - self.middle) / self.scale) @ self.weights, -30, 30)
 
 
-@dataclass
-class Model:
-    """The word evidence, a classifier for each view, and the one that weighs them."""
+#: The classifiers of the text and the metadata.
+Views = tuple[Logistic, Logistic]
+
+
+def logits(views: Views, text: np.ndarray, meta: np.ndarray) -> np.ndarray:
+    return np.column_stack([views[0].logit(text), views[1].logit(meta_view(meta))])
 
-    odds: np.ndarray
-    views: tuple[Logistic, Logistic]
-    both: Logistic
 
-    def score(self, texts: list[bytes | None], meta: pd.DataFrame, known: dict[bytes, float]) -> np.ndarray:
-        """The probability that each document is fit."""
-        logits = np.column_stack([m.logit(x) for m, x in zip(self.views, (text_view(texts, self.odds, known), meta_view(meta)))])
-        return 1 / (1 + np.exp(-self.both.logit(logits)))
+def arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two views of some rows, as matrices."""
+    return np.stack(rows["text"]).astype(float), np.stack(rows["meta"]).astype(int)
 
 
-def co_train(text: np.ndarray, meta: np.ndarray, fit: np.ndarray, rounds: int = 5, batch: int = 500, sure: float = 3.0) -> tuple[Logistic, Logistic]:
-    """Classifiers of the two views; ``fit`` is 1, 0 or -1 where unlabelled.
+def co_train(given: pd.DataFrame, surest: Callable[[Views], pd.DataFrame], rounds: int = 5) -> Views:
+    """Classifiers of the two views, from rows with text, meta and fit.
 
-    Each round, each view gives the other up to ``batch`` labels a class that it is at least 95%
-    (log odds ``sure``) certain of.
+    Each round, ``surest`` finds the documents that each view is most certain of, and the other view learns from them.
     """
-    views, known = (text, meta), [fit.copy(), fit.copy()]
+    known = [given[["text", "meta", "fit"]]] * 2
     for turn in range(rounds + 1):
-        models = tuple(Logistic.fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, known))
+        (text, _), (_, meta) = map(arrays, known)
+        views = Logistic.fit(text, known[0]["fit"].to_numpy()), Logistic.fit(meta_view(meta), known[1]["fit"].to_numpy())
         if turn == rounds:
             break
-        for own, other in ((0, 1), (1, 0)):
-            logit = np.where(known[other] < 0, models[own].logit(views[own]), 0)
-            order = np.argsort(logit, kind="stable")
-            for chosen, label in ((order[:batch], 0), (order[::-1][:batch], 1)):
-                known[other][chosen[np.abs(logit[chosen]) >= sure]] = label
-    return models
+        found = surest(views)
+        known = [pd.concat([rows, found.loc[found["view"] == 1 - own, ["text", "meta", "fit"]]]) for own, rows in enumerate(known)]
+    return views
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", meta_cols: tuple[str, ...] = ("source", "lang"),
-          max_labelled: int = 16_000, max_unlabelled: int = 4_000) -> Model | None:
-    """Fit on at most about ``max_labelled`` labelled and ``max_unlabelled`` other documents; None without both classes.
+def search(seen: DataFrame, labelled: set[int], batch: int, sure: float) -> Callable[[Views], pd.DataFrame]:
+    """Finds, among all documents that are not ``labelled``, up to ``batch`` new ones a class that each view is most certain of.
 
-    A third of the labelled sample calibrates, the rest trains the views. The words' evidence comes from all of it, each
-    document's own words left out where it is judged itself. The sample is drawn by a hash of the id, so reruns agree.
+    A view is certain enough at log odds of ``sure``: 95%.
     """
+    told: tuple[set[int], set[int]] = set(), set()
+
+    def surest(views: Views) -> pd.DataFrame:
+        def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                rows = rows[~rows["id"].isin(labelled)]
+                if not len(rows):
+                    continue
+                odds = logits(views, *arrays(rows))
+                for view in (0, 1):
+                    new = (np.abs(odds[:, view]) >= sure) & ~rows["place"].isin(told[view]).to_numpy()
+                    for fit in (0, 1):
+                        at = np.flatnonzero(new & ((odds[:, view] > 0) == fit))
+                        at = at[np.argsort(-np.abs(odds[at, view]), kind="stable")[:batch]]
+                        yield rows.iloc[at][["place", "text", "meta"]].assign(view=view, fit=fit, odds=np.abs(odds[at, view]))
+
+        best = F.row_number().over(Window.partitionBy("view", "fit").orderBy(F.desc("odds"), "place"))
+        found = seen.select("id", "place", "text", "meta").mapInPandas(candidates, "place long, text array<double>, meta array<int>, view int, fit int, odds double") \
+            .withColumn("rank", best).where(F.col("rank") <= batch).orderBy("view", "fit", "rank").toPandas()
+        for view in (0, 1):
+            told[view].update(found.loc[found["view"] == view, "place"])
+        return found
+
+    return surest
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, meta_cols: tuple[str, ...], most: int) -> DataFrame:
+    """About ``most`` labelled documents at most, drawn by a hash of the id, so reruns agree; a third of them are ``last``."""
     labels = labels.where(F.col(id_col).isNotNull() & F.col("quality").isNotNull()).groupBy(F.col(id_col).alias("id")) \
         .agg(F.min("quality").alias("quality"), F.max((F.coalesce("toxic", F.lit(0)) == 1).cast("int")).alias("toxic"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) / 1e6
-    n_labels, n_docs = labels.count(), docs.count()
     # the hash thins the labels to the bound, so what is broadcast is bounded too
-    few = labels.where(draw < max_labelled / max(n_labels, 1))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *(F.col(c).cast("string").alias(f"meta_{c}") for c in meta_cols))
-    sample = rows.join(F.broadcast(few), "id", "left").where(F.col("quality").isNotNull() | (draw < max_unlabelled / max(n_docs, 1)))
-    sample = stored(sample.withColumn("last", F.col("quality").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(3)) == 0)), "quality-sample")
-    counted = evidence(sample.where("quality is not null"))
-    odds = {k: counted.odds(k) for k in (None, 0, 1)}
-    names = [f"meta_{c}" for c in meta_cols]
-
-    def view(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[int | None, dict[bytes, float]] = {k: {} for k in odds}
-        for b in batches:
-            own = [None if pd.isna(t) else int(t) for t in b["toxic"]]
-            yield pd.DataFrame({"last": b["last"], "fit": np.where(b["quality"].isna(), -1, (b["quality"] == 1) & (b["toxic"] == 0)).astype(int),
-                                "text": [text_view([t], odds[k], known[k])[0] for t, k in zip(b["text"], own)], "meta": list(meta_view(b[names]))})
-
-    seen = sample.mapInPandas(view, "last boolean, fit int, text array<double>, meta array<double>").toPandas()
-    fit, last = seen["fit"].to_numpy(), seen["last"].to_numpy(bool)
-    if any(len(set(fit[m & (fit >= 0)])) < 2 for m in (last, ~last)):
-        return None
-    text, meta = np.stack(seen["text"]), np.stack(seen["meta"])
-    views = co_train(text[~last], meta[~last], fit[~last])
-    logits = np.column_stack([m.logit(x[last]) for m, x in zip(views, (text, meta))])
-    return Model(odds[None], views, Logistic.fit(logits, fit[last]))
+    few = labels.where(draw < most / max(labels.count(), 1))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *(F.col(c).cast("string").alias(c) for c in meta_cols))
+    return stored(rows.join(F.broadcast(few), "id").withColumn("last", F.pmod(F.xxhash64("id"), F.lit(3)) == 0), "quality-sample")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  meta_cols: tuple[str, ...] = ("source", "lang"), keep_from: float = 0.5, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(id, score, kept) for each row of ``docs``, and the columns named by ``carry``.
+                  meta_cols: tuple[str, ...] = ("source", "lang"), keep_from: float = 0.5, carry: tuple[str, ...] = (),
+                  max_labelled: int = 16_000, batch: int = 500, sure: float = 3.0) -> DataFrame:
+    """(id, score, kept) for each row of ``docs``, and the columns named by ``carry``, which must not be called text, meta or place.
 
     ``score`` is the probability that the document is fit for training; ``kept`` is whether it reaches
     ``keep_from``. Null and empty texts are scored as texts without words, null metadata as a value of its
     own. If the labels lack a class, nothing can be told: the score is null and every row is kept.
+
+    At most about ``max_labelled`` labelled documents are used. A third of them calibrates, the rest trains the
+    views. The words' evidence comes from all of them, each document's own words left out where it is judged
+    itself. In each round each view labels up to ``batch`` documents a class for the other, the surest of all.
     """
     own = [F.col(c) for c in carry]
-    model = train(docs, labels, id_col, text_col, meta_cols)
-    if model is None:
+    sample = labelled_sample(docs, labels, id_col, text_col, meta_cols, max_labelled)
+    counted = evidence(sample)
+    odds = {k: counted.odds(k) for k in (None, 0, 1)}
+    numbers = value_numbers(sample.select(*meta_cols).toPandas())
+
+    def numbered(meta: pd.DataFrame) -> list[list[int]]:
+        return [[numbers.get((c, v), 0) for c, v in zip(meta_cols, row)] for row in meta.itertuples(index=False, name=None)]
+
+    def view_labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[int, dict[bytes, float]] = {0: {}, 1: {}}
+        for b in batches:
+            yield pd.DataFrame({"id": b["id"], "last": b["last"], "fit": ((b["quality"] == 1) & (b["toxic"] == 0)).astype(int),
+                                "text": [text_view([t], odds[k], known[k])[0] for t, k in zip(b["text"], b["toxic"])], "meta": numbered(b[list(meta_cols)])})
+
+    given = sample.mapInPandas(view_labelled, "id long, last boolean, fit int, text array<double>, meta array<int>").toPandas().sort_values("id", kind="stable")
+    last = given["last"].to_numpy(bool)
+    if any(given.loc[m, "fit"].nunique() < 2 for m in (last, ~last)):
         return docs.select(F.col(id_col).alias("id"), F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"), *own)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(odds[None])
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("text array<double>, meta array<int>")
+    def view(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, float] = {}
         for text, *meta in batches:
-            yield pd.Series(shared.value.score(text.tolist(), pd.concat(meta, axis=1, keys=[f"meta_{c}" for c in meta_cols]), known))
+            yield pd.DataFrame({"text": list(text_view(text.tolist(), shared.value, known)), "meta": numbered(pd.concat(meta, axis=1))})
+
+    views_of = view(F.col(text_col).cast("binary"), *(F.col(c).cast("string") for c in meta_cols))
+    seen = stored(docs.select(F.col(id_col).alias("id"), views_of.alias("views"), F.monotonically_increasing_id().alias("place"), *own)
+                  .select("id", "views.*", "place", *carry), "quality-views")
+    views = co_train(given[~last], search(seen, set(given["id"]), batch, sure))
+    both = Logistic.fit(logits(views, *arrays(given[last])), given.loc[last, "fit"].to_numpy())
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series, meta: pd.Series) -> pd.Series:
+        return pd.Series(1 / (1 + np.exp(-both.logit(logits(views, np.stack(text), np.stack(meta))))))
 
-    scored = score(F.col(text_col).cast("binary"), *(F.col(c).cast("string") for c in meta_cols))
-    return docs.select(F.col(id_col).alias("id"), scored.alias("score"), *own).withColumn("kept", F.col("score") >= keep_from).select("id", "score", "kept", *carry)
+    return seen.select("id", score("text", "meta").alias("score"), *carry).withColumn("kept", F.col("score") >= keep_from).select("id", "score", "kept", *carry)
