@@ -35,7 +35,7 @@ def test_words_taken_come_near_the_targets(spark):
     for s in set(source.values()):
         own = [r for r in taken if source[r.id] == s]
         assert {r.source_size for r in own} == {sum(r["size"] for r in own)}
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 32
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
     assert sorted(map(str, taken)) == sorted(map(str, mixing.words_taken(*mixing.mix(docs, block_words=16)).collect()))
 
 
@@ -51,5 +51,12 @@ def test_texts_hold_the_words_taken(spark):
     assert words == {r.id: r.taken for r in mixing.words_taken(pieces, slots).collect() if r.taken}
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 130, "b": 127, "c": 3, None: 1000, "d": 256}
+    docs = [(i, s, "w " * n, None, None) for i, (s, n) in enumerate(sizes.items())] + [(9, "none", "", None, None), (None, "d", None, None, None)]
+    for r in mixing.words_taken(*mixing.mix(spark.createDataFrame(docs, SCHEMA))).collect():
+        assert abs(r.taken - r.target) <= 0.5 if r["size"] else r.taken == 0
+
+
 def test_no_documents(spark):
     assert mixing.words_taken(*mixing.mix(spark.createDataFrame([], SCHEMA))).count() == 0

@@ -4,7 +4,8 @@ Each source's documents are laid end to end and cut into blocks of equal length.
 mix is a list of block numbers: every source gets as many slots as its target needs,
 each slot draws one of the output shards, and slot k of a source takes block
 ``permutation(k)``. A source with more slots than blocks starts over, so no block is
-taken twice before every block is taken once.
+taken twice before every block is taken once. The last slot takes only the first words of
+its block, as many as the target still lacks.
 
 A shard's counts per source are thus a multinomial draw, made source by source with
 the totals held at their targets: free draws would stray from the targets and could
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import WORD, join_small, stored
 
-#: Parts of a source whose word counts are summed before positions are given out.
-PARTS = 512
+#: Parts of a source whose word counts are summed before positions are given out: so many at least, and one for so many documents.
+PARTS, PART_ROWS = 512, 50_000
 #: Slots that one row generates, and such rows for each task.
 SLOTS, TASK_ROWS = 8192, 32
 #: Rounds of the shuffle that permutes block numbers.
@@ -75,53 +76,64 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     """(pieces, slots): where each document lies in its source's blocks, and the mix.
 
     ``pieces`` has, for each row of ``docs``, one row per block that it touches: id, row
-    (tells rows with equal ids apart), source, source_size, target, size, block, first
+    (tells rows with equal ids apart), source, source_size, target, size, block, at (its place in the block), first
     (word, from 0) and words. Rows without words have one piece with a null block. ``slots``
     has shard, slot (place in the mix of its source), source_key and block. Null sources are a source of their
-    own; null texts have no words. Other columns are not read; no rows give no rows.
+    own; null texts have no words. Other columns are not read; no rows give no rows. A slot takes
+    the first ``take`` words of its block.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("digest"))
     key = F.xxhash64(F.col("source").isNull(), F.coalesce("source", F.lit("")))
-    docs = stored(docs.withColumn("source_key", key).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS))), "mix")
+    docs = stored(docs.withColumn("source_key", key), "mix")
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("id", "digest"), F.lit(max(PARTS, docs.count() // PART_ROWS))))
     parts = docs.groupBy("source_key", "part").agg(F.first("source").alias("source"), F.sum("size").alias("part_size"))
     in_source = Window.partitionBy("source_key")
     starts = F.sum("part_size").over(in_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("*", F.coalesce(starts, F.lit(0)).alias("part_start"))
     sources = parts.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("part_size").alias("source_size"))
-    blocks = F.ceil(F.col("source_size") / block_words)
+    # whole turns through all blocks, then some full blocks, and the last of them in part
+    wanted = F.round("target").cast("long")
     sources = stored(sources.join(targets(sources.select("source", "source_size"), weights, share, most).select(F.col("source").alias("s"), "target"), F.col("source").eqNullSafe(F.col("s")))
-                     .select("source_key", "source_size", "target", blocks.alias("blocks"),
-                             F.least(blocks * int(most), F.round(blocks * F.col("target") / F.greatest("source_size", F.lit(1))).cast("long")).alias("slots")), "mix-sources")
+                     .where("source_size > 0").select("source_key", "source_size", "target", F.ceil(F.col("source_size") / block_words).alias("blocks"), wanted.alias("wanted"))
+                     .selectExpr("*", "wanted div source_size as turns", "wanted % source_size as rest")
+                     .withColumn("slots", F.col("turns") * F.col("blocks") + F.ceil(F.col("rest") / block_words))
+                     .unionByName(sources.where("source_size = 0").select("source_key", "source_size", F.lit(0.0).alias("target")), allowMissingColumns=True), "mix-sources")
 
     chunks = sources.where("slots > 0").select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {SLOTS}"))).alias("chunk"))
     slot = F.explode(F.sequence(F.col("chunk") * SLOTS, F.least((F.col("chunk") + 1) * SLOTS, "slots") - 1)).alias("slot")
     # the number of tasks is given, as Spark would merge these few short rows into one task
     tasks = (sources.agg(F.sum("slots")).first()[0] or 0) // (SLOTS * TASK_ROWS) + 1
-    slots = chunks.repartition(tasks, "source_key", "chunk").select("source_key", "blocks", slot)
-    turn = F.expr("slot div blocks")
+    slots = chunks.repartition(tasks, "source_key", "chunk").select("source_key", "source_size", "blocks", "turns", "rest", slot)
+    turn, place = F.expr("slot div blocks"), F.col("slot") % F.col("blocks")
+    # a source's last block may be short, so the turn that is not whole has it last
+    full = F.when(turn < F.col("turns"), F.col("blocks")).otherwise(F.expr(f"source_size div {block_words}"))
+    take = F.when(turn < F.col("turns"), block_words).otherwise(F.least(F.lit(block_words), F.col("rest") - place * block_words)).cast("long")
+    block = F.when(place < full, permuted(place, F.greatest(full, F.lit(1)), F.lit(seed), F.col("source_key"), turn)).otherwise(place)
     slots = slots.select(F.pmod(F.xxhash64(F.lit(seed), "source_key", "slot"), F.lit(shards)).cast("int").alias("shard"), "slot", "source_key",
-                         permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_key"), turn).alias("block"))
+                         block.alias("block"), take.alias("take"))
 
-    order = Window.partitionBy("source_key", "part").orderBy("id", "size")
+    order = Window.partitionBy("source_key", "part").orderBy("id", "size", "digest")
     placed = docs.withColumn("row", F.row_number().over(order)) \
         .withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    placed = placed.join(join_small(parts.select("source_key", "part", "part_start"), sources.drop("blocks", "slots"), ["source_key"]), ["source_key", "part"]) \
+    placed = placed.join(join_small(parts.select("source_key", "part", "part_start"), sources.select("source_key", "source_size", "target"), ["source_key"]), ["source_key", "part"]) \
         .withColumn("start", F.col("part_start") + F.col("before"))
     last = F.expr(f"(start + size - 1) div {block_words}")
     touched = F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block_words}"), last))
     pieces = placed.select("id", "digest", "row", "source", "source_key", "source_size", "target", "size", "start", F.explode_outer(touched).alias("block"))
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), "size")
-    return pieces.select("id", "digest", "row", "source", "source_key", "source_size", "target", "size", "block", first.alias("first"),
+    return pieces.select("id", "digest", "row", "source", "source_key", "source_size", "target", "size", "block",
+                         (F.col("start") + first - F.col("block") * block_words).alias("at"), first.alias("first"),
                          F.when(F.col("block").isNotNull(), end - first).otherwise(0).alias("words")), slots
 
 
 def words_taken(pieces: DataFrame, slots: DataFrame) -> DataFrame:
     """For each document: id, size, source_size, target and the words that the mix takes of it."""
-    uses = slots.groupBy("source_key", "block").agg(F.count("*").alias("uses"))
+    uses = slots.groupBy("source_key", "block").agg(F.collect_list("take").alias("takes"))  # at most twice or so
+    taken = F.aggregate("takes", F.lit(0).cast("long"), lambda n, take: n + F.greatest(F.lit(0), F.least(F.col("words"), take - F.col("at"))))
     return pieces.join(uses.hint("merge"), ["source_key", "block"], "left") \
         .groupBy("id", "source_key", "row", "size", "source_size", "target") \
-        .agg(F.sum(F.col("words") * F.coalesce("uses", F.lit(0))).alias("taken")) \
+        .agg(F.sum(F.coalesce(taken, F.lit(0))).alias("taken")) \
         .select("id", "size", "source_size", "target", "taken")
 
 
@@ -134,7 +146,8 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, slots: DataFrame, id_col: st
     """
     key = [F.coalesce(F.col("id"), F.lit(0)).alias("_id"), F.col("id").isNull().alias("_no_id"), F.col("digest").alias("_digest")]
     names = ["_id", "_no_id", "_digest"]
-    taken = pieces.where("words > 0").join(slots.hint("merge"), ["source_key", "block"]).groupBy(*key).agg(F.collect_list(F.struct("shard", "first", "words")).alias("_pieces"))
+    taken = pieces.where("words > 0").join(slots.hint("merge"), ["source_key", "block"]).where("take > at").withColumn("words", F.least("words", F.col("take") - F.col("at"))) \
+        .groupBy(*key).agg(F.collect_list(F.struct("shard", "first", "words")).alias("_pieces"))
     rows = docs.select("*", F.coalesce(F.col(id_col), F.lit(0)).alias("_id"), F.col(id_col).isNull().alias("_no_id"), F.xxhash64(text_col).alias("_digest"))
     rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*names).orderBy(*names))).where("_copy = 1").join(taken.hint("merge"), names)
     unit = F.regexp_extract_all(F.col(text_col), F.lit(rf"({WORD}[\x20\x09-\x0D]*)"), 1)
