@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.llm import collocations, lexical_search, span_hashes
@@ -68,6 +70,17 @@ def test_long_texts_are_cut_only_between_pieces(monkeypatch):
     assert all(p.startswith(b".") for p in parts[1:])
 
 
+def test_stored_words_take_little_memory_at_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(collocations, "stored", lambda df, job, stored=collocations.stored, **options: kept.append(stored(df, job, **options)) or kept[-1])
+    rng = np.random.default_rng(2)
+    texts = [" ".join(map(str, rng.integers(0, 1 << 30, 300_000).tolist())) + "." for _ in range(16)]
+    collocations.phrase_counts(spark.createDataFrame([("en", t.encode()) for t in texts], "lang string, text binary").coalesce(1), 2, 100)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in kept[0].inputFiles()]
+    groups = [f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) > 100e6 and max(groups) < 40e6
+
+
 def plain_search(docs, items, k):
     term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     held = [(i, Counter(term.findall(lowered(t)))) for i, t in docs]
