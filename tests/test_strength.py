@@ -81,6 +81,16 @@ def test_systems_of_any_size_are_solved_side_by_side(spark):
     assert len(got) == len(want) and all(abs(r.x - want[r.system, r.node]) < 1e-5 for r in got)
 
 
+def test_a_diagonal_of_any_spread_takes_few_steps(spark):
+    n = 40
+    m = np.diag(1.5 ** np.arange(n)) + np.eye(n, k=1) * 0.1 + np.eye(n, k=-1) * 0.1
+    entries = [("a", i, j, float(m[i, j])) for i in range(n) for j in range(n) if m[i, j]]
+    got = fitting.solve_systems(spark.createDataFrame(entries, "system string, node int, other int, value double"),
+                                spark.createDataFrame([("a", i, 1.0) for i in range(n)], "system string, node int, value double"), most_steps=12).collect()
+    want = np.linalg.solve(m, np.ones(n))
+    assert len(got) == n and all(abs(r.x - want[r.node]) < 1e-5 for r in got)
+
+
 def loss(w, x, y):
     z = x @ w
     return np.logaddexp(0, np.where(y, -z, z)).sum() + (w[1:] ** 2).sum() / 2

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.sinks import stable
+from tidemark.sources.sinks import stored
 
 
 def solve_systems(matrix: DataFrame, right: DataFrame, tolerance: float = 1e-6,
@@ -26,33 +26,44 @@ def solve_systems(matrix: DataFrame, right: DataFrame, tolerance: float = 1e-6,
     ``matrix`` (system, node, other, value) holds the entries of symmetric positive definite
     matrices, ``right`` (system, node, value) the right sides with every node. A system is done when
     no entry of its remainder exceeds ``tolerance``. Systems must not be NULL. Each step is
-    checkpointed, so a lost executor costs one step at most.
+    written to the shared folder, so a lost executor costs one step at most.
+
+    Rows and columns are scaled to a diagonal of ones, which keeps the steps few however much the
+    diagonal varies. A number stands for each node of each system, as a step shuffles little else.
     """
-    matrix = stable(matrix.groupBy("system", "node", "other").agg(F.sum("value").alias("value")))
-    state = stable(right.select("system", "node", F.lit(0.0).alias("x"), F.col("value").cast("double").alias("rest"),
-                                F.col("value").cast("double").alias("way")))
+    matrix = matrix.groupBy("system", "node", "other").agg(F.sum("value").alias("value"))
+    scales = matrix.where("node = other").select("system", "node", F.sqrt("value").alias("scale"))
+    nodes = stored(right.join(scales, ["system", "node"]).select("system", "node", "value", "scale").withColumn("at", F.monotonically_increasing_id()), "solver-nodes")
+    rows = nodes.select("system", "node", "at", F.col("scale").alias("row_scale"))
+    columns = nodes.select("system", F.col("node").alias("other"), F.col("at").alias("from"), F.col("scale").alias("column_scale"))
+    parts = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # stays where each step looks for it, so that only vectors are shuffled
+    matrix = (matrix.where("node <> other").join(rows, ["system", "node"]).join(columns, ["system", "other"])
+              .select("at", "from", (F.col("value") / F.col("row_scale") / F.col("column_scale")).alias("value"))
+              .repartition(parts, "from").persist())
+    start = (F.col("value") / F.col("scale")).cast("double")
+    state = nodes.select("system", "at", "scale", F.lit(0.0).alias("x"), start.alias("rest"), start.alias("way"))
 
     def dot(a: str, b: str) -> Column:
         return F.sum(F.col(a) * F.col(b))
 
     for _ in range(most_steps):
-        worst = state.agg(F.max(F.abs("rest"))).first()[0]
-        if worst is None or worst <= tolerance:
-            return state.select("system", "node", "x")
+        turned = matrix.join(state.select(F.col("at").alias("from"), "way"), "from").groupBy("at").agg(dot("value", "way").alias("turned"))
+        both = stored(state.join(turned, "at", "left").withColumn("turned", F.col("way") + F.coalesce("turned", F.lit(0.0))), "solver-step")
+        sums = stored(both.groupBy("system").agg(dot("rest", "rest").alias("rr"), dot("rest", "turned").alias("rt"), dot("turned", "turned").alias("tt"),
+                                                 dot("way", "turned").alias("wt"), F.max(F.abs(F.col("rest") * F.col("scale"))).alias("worst")), "solver-sums")
+        if sums.where(F.col("worst") > tolerance).isEmpty():
+            matrix.unpersist()
+            return both.join(nodes.select("at", "node"), "at").select("system", "node", (F.col("x") / F.col("scale")).alias("x"))
         # systems that are done stay as they are
-        ahead = state.select("system", F.col("node").alias("other"), "way")
-        turned = matrix.join(ahead, ["system", "other"]).groupBy("system", "node").agg(F.sum(F.col("value") * F.col("way")).alias("turned"))
-        both = state.join(turned, ["system", "node"], "left").fillna(0.0, ["turned"])
-        sums = both.groupBy("system").agg(dot("rest", "rest").alias("rr"), dot("rest", "turned").alias("rt"), dot("turned", "turned").alias("tt"),
-                                          dot("way", "turned").alias("wt"), F.max(F.abs("rest")).alias("worst"))
         length = F.when(F.col("worst") > tolerance, F.try_divide("rr", "wt"))
         left = F.col("rr") - 2 * F.col("length") * F.col("rt") + F.col("length") ** 2 * F.col("tt")
         steps = sums.withColumn("length", F.coalesce(length, F.lit(0.0))) \
             .select("system", "length", F.coalesce(F.try_divide(F.greatest(left, F.lit(0.0)), F.col("rr")), F.lit(0.0)).alias("turn"))
         rest = F.col("rest") - F.col("length") * F.col("turned")
-        state = stable(both.join(steps, "system").select(
-            "system", "node", (F.col("x") + F.col("length") * F.col("way")).alias("x"), rest.alias("rest"),
-            (rest + F.col("turn") * F.col("way")).alias("way")))
+        state = both.join(steps, "system").select(
+            "system", "at", "scale", (F.col("x") + F.col("length") * F.col("way")).alias("x"), rest.alias("rest"),
+            (rest + F.col("turn") * F.col("way")).alias("way"))
     raise ArithmeticError(f"no solution within {most_steps} steps")
 
 
