@@ -162,3 +162,9 @@ def test_fingerprints_of_odd_rows(spark):
     alike = span_hashes.fingerprints(docs).select(span_hashes.likeness("fingerprint", "fingerprint").alias("x")).distinct().collect()
     assert [r.x for r in alike] == [1.0]
     assert span_hashes.fingerprints(docs.limit(0)).count() == 0
+
+
+def test_counts_of_all_tasks_add_up(spark):
+    docs = spark.createDataFrame([("en", "red kite")] * 300, "lang string, text string").repartition(3)
+    assert [(r.phrase, r.a, r.n) for r in collocations.collocations(docs, least=300).collect()] == [("red kite", 300, 600)]
+    assert collocations.collocations(docs, least=301).count() == 0
